@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.timefn import hour_bucket
 from ..operators.percentile import exact_percentiles
 from ..operators.sequence import running_count, running_max_before
-from .star import DEFAULT_FREQUENT_THRESHOLD, HIGH_COST_FRACTION, cost_threshold
+from .star import DEFAULT_FREQUENT_THRESHOLD, HIGH_COST_FRACTION, cost_threshold, with_star
 
 
 def _count() -> F.Column:
@@ -297,3 +297,101 @@ def overlap_chains(dim_appointment: DataFrame) -> DataFrame:
         .where(F.col("visit_count") >= 2)
         .select("patient_id", "chain_id", "visit_count", "chain_start", "chain_end")
     )
+
+
+# Reference SQL (DuckDB dialect) stating each query's result over the raw
+# tables, through the cleaning and star CTEs; the tests compare with it.
+MOST_COMMON_TREATMENTS_SQL = with_star(
+    "SELECT treatment_type, count(*) AS treatment_count FROM fact_treatment GROUP BY ALL ORDER BY 2 DESC"
+)
+AVERAGE_VISITS_PER_PATIENT_SQL = with_star(
+    "SELECT CAST(count(*) AS DOUBLE) / NULLIF(count(DISTINCT patient_id), 0) AS average_visits_per_patient "
+    "FROM dim_appointment"
+)
+MONTHLY_APPOINTMENT_TREND_SQL = with_star(
+    "SELECT appointment_month, count(*) AS total_appointments FROM dim_appointment GROUP BY ALL ORDER BY 1"
+)
+TOTAL_COST_PER_PATIENT_SQL = with_star(
+    """SELECT p.patient_id, p.patient_name, sum(a.total_treatment_cost) AS total_cost
+FROM dim_patient p JOIN dim_appointment a USING (patient_id) GROUP BY ALL ORDER BY 3 DESC"""
+)
+AVERAGE_DURATION_BY_TYPE_SQL = with_star(
+    "SELECT treatment_type, avg(duration_minutes) AS avg_duration_minutes FROM fact_treatment GROUP BY ALL ORDER BY 2 DESC"
+)
+OVERLAPPING_APPOINTMENTS_SQL = with_star(
+    """SELECT a.patient_id, p.patient_name, a.appointment_id, a.start_time, a.end_time
+FROM dim_appointment a JOIN dim_patient p USING (patient_id) WHERE a.has_overlap"""
+)
+MONTHLY_VISIT_COUNTS_SQL = with_star(
+    "SELECT patient_id, appointment_month, count(*) AS monthly_visit_count FROM dim_appointment GROUP BY ALL"
+)
+FREQUENT_VISIT_MONTHS_SQL = with_star(
+    """SELECT patient_id, appointment_month, count(*) AS monthly_visits FROM dim_appointment
+GROUP BY ALL HAVING count(*) > 3 ORDER BY 3 DESC"""
+)
+TREATMENTS_PER_DOCTOR_SQL = with_star(
+    """SELECT d.doctor_id, d.doctor_name, count(*) AS total_treatments
+FROM fact_treatment f JOIN dim_appointment a USING (appointment_id) JOIN dim_doctor d ON d.doctor_id = a.doctor_id
+GROUP BY ALL ORDER BY 3 DESC"""
+)
+TREATMENT_COST_OUTLIERS_SQL = with_star(
+    """SELECT * FROM fact_treatment
+WHERE cost >= (SELECT quantile_cont(CAST(cost AS DOUBLE), 0.99) FROM fact_treatment) ORDER BY cost DESC"""
+)
+SIGNUP_COHORTS_SQL = with_star(
+    """SELECT p.signup_month, count(DISTINCT p.patient_id) AS patient_count, count(f.treatment_id) AS treatment_count,
+       CAST(count(f.treatment_id) AS DOUBLE) / NULLIF(count(DISTINCT p.patient_id), 0) AS treatments_per_patient
+FROM dim_patient p LEFT JOIN dim_appointment a USING (patient_id) LEFT JOIN fact_treatment f USING (appointment_id)
+GROUP BY ALL ORDER BY 1"""
+)
+BUSINESS_SUMMARY_SQL = with_star(
+    """SELECT coalesce((SELECT avg(cost) FROM fact_treatment), 0.0) AS average_treatment_cost,
+       coalesce((SELECT quantile_cont(visit_duration_minutes, 0.5) FROM dim_appointment), 0.0) AS median_visit_duration,
+       coalesce((SELECT stddev_pop(duration_minutes) FROM fact_treatment), 0.0) AS std_treatment_duration,
+       coalesce((SELECT quantile_cont(CAST(cost AS DOUBLE), 0.99) FROM fact_treatment), 0.0) AS high_cost_threshold"""
+)
+VISITS_WITHOUT_TREATMENTS_SQL = with_star(
+    "SELECT appointment_id, patient_id, doctor_id, appointment_month FROM dim_appointment WHERE treatment_count = 0"
+)
+PATIENTS_WITHOUT_VISITS_SQL = with_star(
+    """SELECT patient_id, patient_name, signup_month FROM dim_patient
+WHERE patient_id NOT IN (SELECT patient_id FROM dim_appointment)"""
+)
+PATIENT_VISIT_SUMMARY_SQL = with_star(
+    """SELECT patient_id, count(*) AS visit_count, min(start_time) AS first_visit, max(start_time) AS last_visit,
+       sum(total_treatment_cost) AS total_cost, sum(visit_duration_minutes) AS total_visit_minutes,
+       count(*) FILTER (WHERE has_overlap) AS overlap_count, count(DISTINCT doctor_id) AS doctor_count
+FROM dim_appointment GROUP BY patient_id"""
+)
+DOCTOR_MONTHLY_WORKLOAD_SQL = with_star(
+    """SELECT a.doctor_id, a.appointment_month, count(*) AS visits, sum(a.visit_duration_minutes) AS visit_minutes,
+       coalesce(sum(f.n), 0) AS treatments, coalesce(sum(f.m), 0.0) AS treatment_minutes,
+       coalesce(sum(f.c), 0.0) AS treatment_cost
+FROM dim_appointment a LEFT JOIN (
+  SELECT appointment_id, count(*) AS n, sum(duration_minutes) AS m, sum(cost) AS c FROM fact_treatment GROUP BY 1
+) f USING (appointment_id) GROUP BY ALL"""
+)
+COST_BY_TYPE_AND_MONTH_SQL = with_star(
+    """SELECT f.treatment_type, a.appointment_month, count(*) AS treatment_count, sum(f.cost) AS total_cost,
+       avg(f.cost) AS avg_cost
+FROM fact_treatment f JOIN dim_appointment a USING (appointment_id) GROUP BY ALL"""
+)
+HIGH_COST_PATIENTS_SQL = with_star(
+    """SELECT p.patient_id, p.patient_name, count(*) AS outlier_count, sum(f.cost) AS outlier_cost
+FROM fact_treatment f JOIN dim_appointment a USING (appointment_id) JOIN dim_patient p ON p.patient_id = a.patient_id
+WHERE f.is_high_cost_outlier GROUP BY ALL"""
+)
+GENDER_MIX_SQL = with_star(
+    """SELECT gender, count(*) AS patient_count, count(*) FILTER (WHERE is_frequent_visitor) AS frequent_visitors
+FROM dim_patient GROUP BY gender"""
+)
+TYPE_COST_PERCENTILES_SQL = with_star(
+    """, pct AS (
+  SELECT treatment_type, count(*) AS treatment_count,
+         quantile_cont(CAST(cost AS DOUBLE), 0.5) AS p50_cost, quantile_cont(CAST(cost AS DOUBLE), 0.9) AS p90_cost,
+         quantile_cont(CAST(cost AS DOUBLE), 0.99) AS p99_cost
+  FROM fact_treatment GROUP BY treatment_type)
+SELECT p.*, (SELECT count(*) FROM fact_treatment f
+             WHERE f.treatment_type = p.treatment_type AND f.cost >= p.p99_cost) AS outliers_within_type
+FROM pct p"""
+)

@@ -186,3 +186,130 @@ def duplicate_key_report(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered under their own
+# names. It states the cleaning rules independently of the Spark code above and
+# is what the tests compare the cleaning with. The CTEs are shared by the
+# reference SQL of the star and of every query built on it.
+
+_EDGE = r"'^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$'"
+
+
+def _sql_trim(x: str) -> str:
+    return f"regexp_replace({x}, {_EDGE}, '', 'g')"
+
+
+def _sql_key(x: str) -> str:
+    t = _sql_trim(x)
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+        f"THEN TRY_CAST(regexp_extract({t}, '^[+-]?[0-9]+') AS BIGINT) END"
+    )
+
+
+def _sql_number(x: str) -> str:
+    t = _sql_trim(x)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({t} AS DOUBLE) END"
+
+
+def _sql_date(x: str) -> str:
+    t = _sql_trim(x)
+    return f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({t} AS DATE) END"
+
+
+def _sql_timestamp(x: str) -> str:
+    t = _sql_trim(x)
+    shape = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?"
+    return f"CASE WHEN regexp_full_match({t}, '{shape}') THEN TRY_CAST({t} AS TIMESTAMP) END"
+
+
+def _sql_name(x: str) -> str:
+    stripped = f"regexp_replace({x}, '^[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+|[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+$', '', 'g')"
+    runs = f"regexp_extract_all({stripped}, '(\\p{{L}}+|\\P{{L}}+)')"
+    cased = (
+        f"list_transform({runs}, lambda r: CASE WHEN regexp_matches(r, '^\\p{{L}}') "
+        f"THEN upper(r[1]) || lower(r[2:]) ELSE r END)"
+    )
+    return f"CASE WHEN {x} IS NOT NULL THEN array_to_string({cased}, '') END"
+
+
+def _sql_gender(x: str) -> str:
+    g = f"upper({_sql_trim(x)})"
+    return f"CASE WHEN {g} = 'MALE' THEN 'M' WHEN {g} = 'FEMALE' THEN 'F' ELSE {g} END"
+
+
+CLEAN_TABLES_SQL = f"""
+coerced_patients AS (
+  SELECT {_sql_key('patient_id')} AS patient_id, {_sql_name('patient_name')} AS patient_name,
+         {_sql_date('dob')} AS dob, {_sql_gender('gender')} AS gender, src_file, src_line, ingested_at
+  FROM patients),
+valid_patients AS (
+  SELECT * FROM coerced_patients WHERE patient_id IS NOT NULL AND patient_name IS NOT NULL AND dob IS NOT NULL),
+clean_patients AS (
+  SELECT * FROM valid_patients
+  QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY src_file, src_line) = 1),
+typed_appointments AS (
+  SELECT {_sql_key('appointment_id')} AS appointment_id, {_sql_key('patient_id')} AS patient_id,
+         {_sql_key('doctor_id')} AS doctor_id, {_sql_timestamp('start_time')} AS start_time,
+         {_sql_timestamp('end_time')} AS end_time, src_file, src_line, ingested_at
+  FROM appointments),
+coerced_appointments AS (
+  SELECT *, (epoch_us(end_time) - epoch_us(start_time)) / 60000000.0 AS visit_duration_minutes
+  FROM typed_appointments),
+valid_appointments AS (
+  SELECT * FROM coerced_appointments
+  WHERE appointment_id IS NOT NULL AND patient_id IS NOT NULL AND doctor_id IS NOT NULL
+    AND start_time IS NOT NULL AND end_time IS NOT NULL AND visit_duration_minutes > 0),
+clean_appointments AS (
+  SELECT * FROM valid_appointments
+  QUALIFY row_number() OVER (PARTITION BY appointment_id ORDER BY src_file, src_line) = 1),
+coerced_treatments AS (
+  SELECT {_sql_key('treatment_id')} AS treatment_id, {_sql_key('appointment_id')} AS appointment_id,
+         treatment_type, {_sql_number('duration_minutes')} AS duration_minutes,
+         {_sql_number('cost')} AS cost, src_file, src_line, ingested_at
+  FROM treatments),
+valid_treatments AS (
+  SELECT * FROM coerced_treatments
+  WHERE treatment_id IS NOT NULL AND appointment_id IS NOT NULL AND treatment_type IS NOT NULL
+    AND duration_minutes IS NOT NULL AND cost IS NOT NULL AND duration_minutes > 0 AND cost >= 0),
+clean_treatments AS (
+  SELECT * FROM valid_treatments
+  QUALIFY row_number() OVER (PARTITION BY treatment_id ORDER BY src_file, src_line) = 1)
+"""
+
+CLEAN_PATIENTS_SQL = f"WITH {CLEAN_TABLES_SQL} SELECT patient_id, patient_name, dob, gender FROM clean_patients"
+
+CLEAN_APPOINTMENTS_SQL = f"""WITH {CLEAN_TABLES_SQL}
+SELECT appointment_id, patient_id, doctor_id, start_time, end_time, visit_duration_minutes FROM clean_appointments"""
+
+CLEAN_TREATMENTS_SQL = f"""WITH {CLEAN_TABLES_SQL}
+SELECT treatment_id, appointment_id, treatment_type, duration_minutes, cost FROM clean_treatments"""
+
+INVALID_RECORD_REPORT_SQL = f"""WITH {CLEAN_TABLES_SQL},
+reasons AS (
+  SELECT 'patients' AS table_name, CASE WHEN patient_id IS NULL THEN 'bad_patient_id'
+    WHEN patient_name IS NULL THEN 'bad_patient_name' WHEN dob IS NULL THEN 'bad_dob' END AS reason
+  FROM coerced_patients
+  UNION ALL
+  SELECT 'appointments', CASE WHEN appointment_id IS NULL THEN 'bad_appointment_id'
+    WHEN patient_id IS NULL THEN 'bad_patient_id' WHEN doctor_id IS NULL THEN 'bad_doctor_id'
+    WHEN start_time IS NULL THEN 'bad_start_time' WHEN end_time IS NULL THEN 'bad_end_time'
+    WHEN visit_duration_minutes <= 0 THEN 'non_positive_duration' END
+  FROM coerced_appointments
+  UNION ALL
+  SELECT 'treatments', CASE WHEN treatment_id IS NULL THEN 'bad_treatment_id'
+    WHEN appointment_id IS NULL THEN 'bad_appointment_id' WHEN treatment_type IS NULL THEN 'bad_treatment_type'
+    WHEN duration_minutes IS NULL THEN 'bad_duration' WHEN cost IS NULL THEN 'bad_cost'
+    WHEN duration_minutes <= 0 THEN 'non_positive_duration' WHEN cost < 0 THEN 'negative_cost' END
+  FROM coerced_treatments)
+SELECT table_name, reason, count(*) AS invalid_rows FROM reasons WHERE reason IS NOT NULL GROUP BY ALL"""
+
+DUPLICATE_KEY_REPORT_SQL = f"""WITH {CLEAN_TABLES_SQL},
+valid AS (
+  SELECT 'patients' AS table_name, patient_id AS key_value, src_file, src_line FROM valid_patients
+  UNION ALL SELECT 'appointments', appointment_id, src_file, src_line FROM valid_appointments
+  UNION ALL SELECT 'treatments', treatment_id, src_file, src_line FROM valid_treatments)
+SELECT table_name, key_value, count(*) AS valid_rows,
+       arg_min(src_file, (src_file, src_line)) AS kept_file, arg_min(src_line, (src_file, src_line)) AS kept_line
+FROM valid GROUP BY ALL HAVING count(*) > 1"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..schemas import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, RAW_COLUMNS
 from ..sources.raw import missing_columns
 from .cleaning import COERCERS
-from .star import Star
+from .star import Star, with_star
 
 
 def _count() -> Column:
@@ -225,3 +225,94 @@ def check_row_reconciliation(metrics: DataFrame, dim_doctor: DataFrame, dim_appo
         F.col("l.right_value").cast("bigint").alias("right_value"),
         (F.col("l.left_value") == F.col("l.right_value")).alias("holds"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, through the cleaning and
+# star CTEs; the tests compare the queries above with it.
+QUALITY_REPORT_SQL = """
+SELECT 'patients' AS table_name, count(*) AS row_count, '' AS missing_columns,
+       count(*) FILTER (WHERE patient_id IS NULL) + count(*) FILTER (WHERE patient_name IS NULL)
+       + count(*) FILTER (WHERE dob IS NULL) + count(*) FILTER (WHERE gender IS NULL) AS missing_values,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT patient_id, patient_name, dob, gender FROM patients))
+       AS duplicate_rows
+FROM patients
+UNION ALL
+SELECT 'appointments', count(*), '',
+       count(*) FILTER (WHERE appointment_id IS NULL) + count(*) FILTER (WHERE patient_id IS NULL)
+       + count(*) FILTER (WHERE doctor_id IS NULL) + count(*) FILTER (WHERE start_time IS NULL)
+       + count(*) FILTER (WHERE end_time IS NULL),
+       count(*) - (SELECT count(*) FROM (
+         SELECT DISTINCT appointment_id, patient_id, doctor_id, start_time, end_time FROM appointments))
+FROM appointments
+UNION ALL
+SELECT 'treatments', count(*), '',
+       count(*) FILTER (WHERE treatment_id IS NULL) + count(*) FILTER (WHERE appointment_id IS NULL)
+       + count(*) FILTER (WHERE treatment_type IS NULL) + count(*) FILTER (WHERE duration_minutes IS NULL)
+       + count(*) FILTER (WHERE cost IS NULL),
+       count(*) - (SELECT count(*) FROM (
+         SELECT DISTINCT treatment_id, appointment_id, treatment_type, duration_minutes, cost FROM treatments))
+FROM treatments
+"""
+
+ORPHAN_APPOINTMENT_ROWS_SQL = with_star(
+    """SELECT appointment_id, patient_id, doctor_id, start_time, end_time, visit_duration_minutes
+FROM clean_appointments WHERE patient_id NOT IN (SELECT patient_id FROM clean_patients)"""
+)
+ORPHAN_TREATMENT_ROWS_SQL = with_star(
+    """SELECT treatment_id, appointment_id, treatment_type, duration_minutes, cost
+FROM clean_treatments WHERE appointment_id NOT IN (SELECT appointment_id FROM clean_appointments)"""
+)
+CASCADED_TREATMENT_ROWS_SQL = with_star(
+    """SELECT t.treatment_id, t.appointment_id, t.treatment_type, t.duration_minutes, t.cost, a.patient_id
+FROM clean_treatments t JOIN clean_appointments a USING (appointment_id)
+WHERE a.patient_id NOT IN (SELECT patient_id FROM clean_patients)"""
+)
+
+_METRICS_CTE = """, metrics AS (
+  SELECT (SELECT count(*) FROM patients) + (SELECT count(*) FROM appointments) + (SELECT count(*) FROM treatments)
+           AS rows_extracted,
+         (SELECT count(*) FROM clean_patients) + (SELECT count(*) FROM clean_appointments)
+           + (SELECT count(*) FROM clean_treatments) AS rows_transformed,
+         (SELECT count(*) FROM dim_patient) + (SELECT count(*) FROM dim_appointment)
+           + (SELECT count(*) FROM dim_doctor) + (SELECT count(*) FROM fact_treatment) AS rows_loaded,
+         (SELECT count(*) FROM patients) - (SELECT count(*) FROM valid_patients)
+           + (SELECT count(*) FROM appointments) - (SELECT count(*) FROM valid_appointments)
+           + (SELECT count(*) FROM treatments) - (SELECT count(*) FROM valid_treatments) AS invalid_records,
+         (SELECT count(*) FROM valid_patients) - (SELECT count(*) FROM clean_patients)
+           + (SELECT count(*) FROM valid_appointments) - (SELECT count(*) FROM clean_appointments)
+           + (SELECT count(*) FROM valid_treatments) - (SELECT count(*) FROM clean_treatments) AS duplicates_removed,
+         (SELECT count(*) FROM clean_appointments
+           WHERE patient_id NOT IN (SELECT patient_id FROM clean_patients)) AS orphan_appointments,
+         (SELECT count(*) FROM clean_treatments
+           WHERE appointment_id NOT IN (SELECT appointment_id FROM clean_appointments)) AS orphan_treatments,
+         (SELECT count(*) FROM clean_treatments t JOIN clean_appointments a USING (appointment_id)
+           WHERE a.patient_id NOT IN (SELECT patient_id FROM clean_patients)) AS cascaded_treatments)
+"""
+
+RUN_METRICS_SQL = with_star(_METRICS_CTE + "SELECT * FROM metrics")
+
+CHECK_ORPHAN_TREATMENTS_SQL = with_star(
+    """SELECT count(*) AS orphan_treatments FROM fact_treatment f
+WHERE NOT EXISTS (SELECT 1 FROM dim_appointment a WHERE a.appointment_id = f.appointment_id)"""
+)
+CHECK_DUPLICATE_APPOINTMENTS_SQL = with_star(
+    """SELECT appointment_id, count(*) AS duplicate_count FROM dim_appointment
+WHERE appointment_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
+)
+CHECK_VISIT_DURATIONS_SQL = with_star(
+    """SELECT count(*) FILTER (WHERE visit_duration_minutes IS NULL OR visit_duration_minutes <= 0)
+       AS invalid_duration_count FROM dim_appointment"""
+)
+CHECK_ROW_RECONCILIATION_SQL = with_star(
+    _METRICS_CTE
+    + """, sides AS (
+  SELECT 'extract_balance' AS law, rows_extracted AS left_value,
+         invalid_records + duplicates_removed + rows_transformed AS right_value FROM metrics
+  UNION ALL
+  SELECT 'load_balance', rows_loaded, rows_transformed - orphan_appointments - orphan_treatments
+         - cascaded_treatments + (SELECT count(*) FROM dim_doctor) FROM metrics
+  UNION ALL
+  SELECT 'treatment_balance', (SELECT sum(treatment_count) FROM dim_appointment), (SELECT count(*) FROM fact_treatment))
+SELECT law, CAST(left_value AS BIGINT) AS left_value, CAST(right_value AS BIGINT) AS right_value,
+       left_value = right_value AS holds FROM sides"""
+)

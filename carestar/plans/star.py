@@ -219,3 +219,62 @@ def build_star(
         dim_doctor=dim_doctor,
         fact_treatment=fact,
     )
+
+
+# Reference SQL (DuckDB dialect): the star tables as CTEs after the cleaning
+# CTEs, stating the cascade, rollup, overlap look-back, frequent flag and p99
+# flag independently of the Spark plan above.
+STAR_TABLES_SQL = """
+kept_visits AS (
+  SELECT * FROM clean_appointments WHERE patient_id IN (SELECT patient_id FROM clean_patients)),
+kept_treatments AS (
+  SELECT * FROM clean_treatments WHERE appointment_id IN (SELECT appointment_id FROM kept_visits)),
+rollup AS (
+  SELECT appointment_id, sum(cost) AS total_treatment_cost, avg(cost) AS avg_treatment_cost,
+         count(treatment_id) AS treatment_count, sum(duration_minutes) AS total_treatment_duration
+  FROM kept_treatments GROUP BY appointment_id),
+dim_appointment AS (
+  SELECT v.appointment_id, v.patient_id, v.doctor_id, v.start_time, v.end_time, v.visit_duration_minutes,
+         coalesce(r.total_treatment_cost, 0.0) AS total_treatment_cost,
+         coalesce(r.avg_treatment_cost, 0.0) AS avg_treatment_cost,
+         coalesce(r.treatment_count, 0) AS treatment_count,
+         coalesce(r.total_treatment_duration, 0.0) AS total_treatment_duration,
+         strftime(v.start_time, '%Y-%m') AS appointment_month,
+         coalesce(v.start_time < lag(v.end_time) OVER (
+             PARTITION BY v.patient_id ORDER BY v.start_time, v.src_file, v.src_line), false) AS has_overlap
+  FROM kept_visits v LEFT JOIN rollup r USING (appointment_id)),
+frequent AS (
+  SELECT DISTINCT patient_id FROM (
+    SELECT patient_id, appointment_month, count(*) AS n FROM dim_appointment GROUP BY ALL) WHERE n > 3),
+dim_patient AS (
+  SELECT p.patient_id, p.patient_name, p.dob, p.gender,
+         p.patient_id IN (SELECT patient_id FROM frequent) AS is_frequent_visitor,
+         strftime(p.dob, '%Y-%m') AS signup_month
+  FROM clean_patients p),
+dim_doctor AS (
+  SELECT DISTINCT doctor_id, 'Doctor ' || CAST(doctor_id AS VARCHAR) AS doctor_name FROM dim_appointment),
+cost_p99 AS (
+  SELECT coalesce(quantile_cont(CAST(cost AS DOUBLE), 0.99), 0.0) AS threshold FROM kept_treatments),
+load_time AS (
+  SELECT max(m) AS load_time FROM (
+    SELECT max(ingested_at) AS m FROM patients UNION ALL SELECT max(ingested_at) FROM appointments
+    UNION ALL SELECT max(ingested_at) FROM treatments)),
+fact_treatment AS (
+  SELECT t.treatment_id, t.appointment_id, t.treatment_type, t.duration_minutes, t.cost,
+         t.cost >= (SELECT threshold FROM cost_p99) AS is_high_cost_outlier,
+         (SELECT load_time FROM load_time) AS load_timestamp
+  FROM kept_treatments t)
+"""
+
+
+def with_star(select: str) -> str:
+    """Reference SQL: ``select`` over the cleaning and star CTEs."""
+    from .cleaning import CLEAN_TABLES_SQL
+
+    return f"WITH {CLEAN_TABLES_SQL}, {STAR_TABLES_SQL}\n{select}"
+
+
+DIM_APPOINTMENT_SQL = with_star("SELECT * FROM dim_appointment")
+DIM_PATIENT_SQL = with_star("SELECT * FROM dim_patient")
+DIM_DOCTOR_SQL = with_star("SELECT * FROM dim_doctor")
+FACT_TREATMENT_SQL = with_star("SELECT * FROM fact_treatment")
