@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, cleaning, quality
+from .plans import analytics, cleaning, pipeline, quality
 from .plans.star import Star, build_star
-from .sources.raw import read_intake
+from .schemas import STAR_TABLES
+from .session import work_location
+from .sources import landing, warehouse
+from .sources.raw import read_intake, read_table
 
 
 def _star(spark: SparkSession, source: str) -> Star:
@@ -258,3 +261,73 @@ def check_row_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     tables = read_intake(spark, source)
     s = build_star(tables)
     return quality.check_row_reconciliation(quality.run_metrics(tables, s), s.dim_doctor, s.dim_appointment, s.fact_treatment)
+
+
+# Sources and sinks -------------------------------------------------------
+
+
+def read_raw_csv(spark: SparkSession, source: str) -> DataFrame:
+    """Landed CSV lines parsed the way the intake job reads them."""
+    return landing.read_raw_csv(read_table(spark, source, "landing_lines"))
+
+
+def read_staged_csv(spark: SparkSession, source: str) -> DataFrame:
+    """Landed CSV lines parsed with the warehouse stage format."""
+    return landing.read_staged_csv(read_table(spark, source, "landing_lines"))
+
+
+def land_bronze(spark: SparkSession, source: str) -> DataFrame:
+    """Writes: lands every delivered line under a fresh bronze folder; returns the landed rows."""
+    return landing.land_bronze(read_table(spark, source, "landing_lines"), work_location(spark, "bronze"))
+
+
+def write_silver(spark: SparkSession, source: str) -> DataFrame:
+    """Writes: the four star tables (Parquet and CSV) and the run metrics under a fresh silver folder."""
+    tables = read_intake(spark, source)
+    s = build_star(tables)
+    star_tables = {name: getattr(s, name) for name in STAR_TABLES}
+    return warehouse.write_silver(star_tables, work_location(spark, "silver"), csv_export=True, metrics=quality.run_metrics(tables, s))
+
+
+def publish_silver(spark: SparkSession, source: str) -> DataFrame:
+    """Writes: builds silver in one fresh folder, then publishes exactly the four tables to another."""
+    s = _star(spark, source)
+    silver = work_location(spark, "silver")
+    warehouse.write_silver({name: getattr(s, name) for name in STAR_TABLES}, silver)
+    return warehouse.publish_silver(spark, silver, work_location(spark, "published"))
+
+
+def load_by_name(spark: SparkSession, source: str) -> DataFrame:
+    """Writes: silver CSV export, then the typed gold tables loaded from it by column name."""
+    s = _star(spark, source)
+    silver = work_location(spark, "silver")
+    warehouse.write_silver({name: getattr(s, name) for name in STAR_TABLES}, silver, csv_export=True)
+    return warehouse.load_by_name(spark, f"{silver}/csv", work_location(spark, "gold"))
+
+
+def append_audit_log(spark: SparkSession, source: str) -> DataFrame:
+    """Writes: seeds an audit log from ``run_history`` and appends this run's counters."""
+    tables = read_intake(spark, source)
+    run_time = pipeline.latest_ingest_time(tables)
+    metrics = quality.run_metrics(tables, build_star(tables, run_time))
+    audit = work_location(spark, "audit")
+    warehouse.seed_audit_log(read_table(spark, source, "run_history"), audit)
+    return pipeline.created_row(warehouse.append_audit_log(spark, audit, metrics, run_time))
+
+
+def star_schema_build(spark: SparkSession, source: str) -> DataFrame:
+    """Writes: the whole star build into a fresh folder; returns the appended audit row.
+
+    The run time is the latest ``ingested_at`` of the inputs and the audit log
+    starts from ``run_history``.
+    """
+    tables = read_intake(spark, source)
+    run_time = pipeline.latest_ingest_time(tables)
+    audit = pipeline.star_schema_build(
+        spark,
+        tables,
+        work_location(spark, "star"),
+        run_time,
+        history=read_table(spark, source, "run_history"),
+    )
+    return pipeline.created_row(audit)

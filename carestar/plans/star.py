@@ -188,25 +188,19 @@ def build_fact_treatment(kept_treatments: DataFrame, load_time: dt.datetime | Co
     return flagged.select(*FACT_COLUMNS)
 
 
-def build_star(
-    tables: dict[str, DataFrame],
-    load_time: dt.datetime | Column | DataFrame | None = None,
+def build_star_from_clean(
+    patients: DataFrame,
+    visits: DataFrame,
+    treatments: DataFrame,
+    load_time: dt.datetime | Column | DataFrame,
     threshold: int = DEFAULT_FREQUENT_THRESHOLD,
 ) -> Star:
-    """Plan the whole star from the raw ``patients``, ``appointments`` and ``treatments`` frames.
-
-    Without ``load_time`` the latest ``ingested_at`` of the inputs is used.
-    """
-    patients = clean_with_source(tables["patients"], "patients")
-    visits = clean_with_source(tables["appointments"], "appointments")
-    treatments = clean_with_source(tables["treatments"], "treatments")
+    """Plan the star from clean tables that still carry their provenance columns."""
     kept_visits = visits.join(patients.select("patient_id"), "patient_id", "left_semi")
     kept_treatments = treatments.join(kept_visits.select("appointment_id"), "appointment_id", "left_semi")
     dim_appointment = build_dim_appointment(kept_visits, kept_treatments)
     dim_patient = build_dim_patient(patients.drop(*SOURCE_ORDER, "ingested_at"), dim_appointment, threshold)
     dim_doctor = build_dim_doctor(dim_appointment)
-    if load_time is None:
-        load_time = latest_ingest(tables)
     fact = build_fact_treatment(kept_treatments, load_time)
     return Star(
         patients=patients,
@@ -221,6 +215,24 @@ def build_star(
     )
 
 
+def build_star(
+    tables: dict[str, DataFrame],
+    load_time: dt.datetime | Column | DataFrame | None = None,
+    threshold: int = DEFAULT_FREQUENT_THRESHOLD,
+) -> Star:
+    """Plan the whole star from the raw ``patients``, ``appointments`` and ``treatments`` frames.
+
+    Without ``load_time`` the latest ``ingested_at`` of the inputs is used.
+    """
+    return build_star_from_clean(
+        clean_with_source(tables["patients"], "patients"),
+        clean_with_source(tables["appointments"], "appointments"),
+        clean_with_source(tables["treatments"], "treatments"),
+        latest_ingest(tables) if load_time is None else load_time,
+        threshold,
+    )
+
+
 # Reference SQL (DuckDB dialect): the star tables as CTEs after the cleaning
 # CTEs, stating the cascade, rollup, overlap look-back, frequent flag and p99
 # flag independently of the Spark plan above.
