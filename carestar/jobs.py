@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, cleaning, pipeline, quality
+from .plans import analytics, approx, cleaning, linkage, pipeline, quality
 from .plans.star import Star, build_star
 from .schemas import STAR_TABLES
-from .session import work_location
+from .session import checkpoint_root, work_location
 from .sources import landing, warehouse
 from .sources.raw import read_intake, read_table
 
@@ -331,3 +331,49 @@ def star_schema_build(spark: SparkSession, source: str) -> DataFrame:
         history=read_table(spark, source, "run_history"),
     )
     return pipeline.created_row(audit)
+
+
+# Profiling, linkage and approximate statistics ---------------------------------
+
+
+def treatment_type_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Raw treatment labels differing only in case or surrounding white space."""
+    return quality.treatment_type_variants(read_table(spark, source, "treatments"))
+
+
+def patient_record_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """Patient ids linked by shared cleaned name and birth date, transitively."""
+    checkpoint_root(spark)
+    return linkage.patient_record_clusters(read_table(spark, source, "patients"))
+
+
+def approx_cost_p99(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated 99th cost percentile of the fact table."""
+    return approx.approx_cost_p99(_star(spark, source).fact_treatment)
+
+
+def approx_median_visit_duration(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated median visit length."""
+    return approx.approx_median_visit_duration(_star(spark, source).dim_appointment)
+
+
+def approx_distinct_patients_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct patients per visit month."""
+    return approx.approx_distinct_patients_by_month(_star(spark, source).dim_appointment)
+
+
+def approx_signup_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    """Birth-month cohorts with estimated patient counts."""
+    s = _star(spark, source)
+    return approx.approx_signup_cohorts(s.dim_patient, s.dim_appointment, s.fact_treatment)
+
+
+def approx_top_doctors(spark: SparkSession, source: str) -> DataFrame:
+    """Doctors holding at least 1% of all fact rows."""
+    s = _star(spark, source)
+    return approx.approx_top_doctors(s.dim_appointment, s.fact_treatment)
+
+
+def approx_type_cost_percentiles(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated cost percentiles per treatment type."""
+    return approx.approx_type_cost_percentiles(_star(spark, source).fact_treatment)

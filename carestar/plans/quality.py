@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import fold_label
 from ..schemas import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, RAW_COLUMNS
 from ..sources.raw import missing_columns
 from .cleaning import COERCERS
@@ -227,6 +228,23 @@ def check_row_reconciliation(metrics: DataFrame, dim_doctor: DataFrame, dim_appo
     )
 
 
+def treatment_type_variants(raw_treatments: DataFrame) -> DataFrame:
+    """Raw treatment labels that differ from another label only in case or surrounding white space.
+
+    The cleaning keeps such labels apart; this report shows which ones would
+    merge under trimming and lower-casing, with each label's raw row count
+    (repeats and invalid rows included).
+    """
+    labels = (
+        raw_treatments.where(F.col("treatment_type").isNotNull())
+        .groupBy(F.col("treatment_type").alias("raw_label"))
+        .agg(_count().alias("row_count"))
+        .withColumn("folded_label", fold_label("raw_label"))
+    )
+    shared = labels.groupBy("folded_label").agg(_count().alias("labels")).where(F.col("labels") > 1)
+    return labels.join(shared.select("folded_label"), "folded_label").select("folded_label", "raw_label", "row_count")
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, through the cleaning and
 # star CTEs; the tests compare the queries above with it.
 QUALITY_REPORT_SQL = """
@@ -316,3 +334,56 @@ CHECK_ROW_RECONCILIATION_SQL = with_star(
 SELECT law, CAST(left_value AS BIGINT) AS left_value, CAST(right_value AS BIGINT) AS right_value,
        left_value = right_value AS holds FROM sides"""
 )
+
+TREATMENT_TYPE_VARIANTS_SQL = """
+WITH labels AS (
+  SELECT treatment_type AS raw_label, count(*) AS row_count,
+         lower(regexp_replace(treatment_type, '^[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]+|[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]+$', '', 'g'))
+           AS folded_label
+  FROM treatments WHERE treatment_type IS NOT NULL GROUP BY treatment_type)
+SELECT folded_label, raw_label, row_count FROM labels
+WHERE folded_label IN (SELECT folded_label FROM labels GROUP BY folded_label HAVING count(*) > 1)
+"""
+
+CHECK_CONSTRAINTS_SQL = with_star(
+    """, pk AS (
+  SELECT 'dim_patient' AS t, 'pk:dim_patient.patient_id' AS c,
+         (SELECT count(*) FROM dim_patient WHERE patient_id IS NULL)
+         + (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) n FROM dim_patient WHERE patient_id IS NOT NULL
+            GROUP BY patient_id HAVING count(*) > 1)) AS v
+  UNION ALL SELECT 'dim_doctor', 'pk:dim_doctor.doctor_id',
+         (SELECT count(*) FROM dim_doctor WHERE doctor_id IS NULL)
+         + (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) n FROM dim_doctor WHERE doctor_id IS NOT NULL
+            GROUP BY doctor_id HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_appointment', 'pk:dim_appointment.appointment_id',
+         (SELECT count(*) FROM dim_appointment WHERE appointment_id IS NULL)
+         + (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) n FROM dim_appointment WHERE appointment_id IS NOT NULL
+            GROUP BY appointment_id HAVING count(*) > 1))
+  UNION ALL SELECT 'fact_treatment', 'pk:fact_treatment.treatment_id',
+         (SELECT count(*) FROM fact_treatment WHERE treatment_id IS NULL)
+         + (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) n FROM fact_treatment WHERE treatment_id IS NOT NULL
+            GROUP BY treatment_id HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_appointment', 'fk:dim_appointment.patient_id',
+         (SELECT count(*) FROM dim_appointment WHERE patient_id IS NOT NULL
+            AND patient_id NOT IN (SELECT patient_id FROM dim_patient WHERE patient_id IS NOT NULL))
+  UNION ALL SELECT 'dim_appointment', 'fk:dim_appointment.doctor_id',
+         (SELECT count(*) FROM dim_appointment WHERE doctor_id IS NOT NULL
+            AND doctor_id NOT IN (SELECT doctor_id FROM dim_doctor WHERE doctor_id IS NOT NULL))
+  UNION ALL SELECT 'fact_treatment', 'fk:fact_treatment.appointment_id',
+         (SELECT count(*) FROM fact_treatment WHERE appointment_id IS NOT NULL
+            AND appointment_id NOT IN (SELECT appointment_id FROM dim_appointment WHERE appointment_id IS NOT NULL))
+  UNION ALL SELECT 'dim_patient', 'not_null:dim_patient.patient_name',
+         (SELECT count(*) FROM dim_patient WHERE patient_name IS NULL
+            OR regexp_replace(patient_name, '^[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]+|[\\t\\n\\x0B\\f\\r\\x{85}\\p{Z}]+$', '', 'g') = '')
+  UNION ALL SELECT 'dim_appointment', 'not_null:dim_appointment.patient_id',
+         (SELECT count(*) FROM dim_appointment WHERE patient_id IS NULL)
+  UNION ALL SELECT 'dim_appointment', 'not_null:dim_appointment.doctor_id',
+         (SELECT count(*) FROM dim_appointment WHERE doctor_id IS NULL)
+  UNION ALL SELECT 'dim_appointment', 'not_null:dim_appointment.start_time',
+         (SELECT count(*) FROM dim_appointment WHERE start_time IS NULL)
+  UNION ALL SELECT 'dim_appointment', 'not_null:dim_appointment.end_time',
+         (SELECT count(*) FROM dim_appointment WHERE end_time IS NULL)
+  UNION ALL SELECT 'fact_treatment', 'not_null:fact_treatment.appointment_id',
+         (SELECT count(*) FROM fact_treatment WHERE appointment_id IS NULL))
+SELECT t AS table_name, c AS constraint_name, CAST(v AS BIGINT) AS violations FROM pk"""
+)
