@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import STAR_TABLES
-from ..session import checkpoint_root
+from ..session import checkpoint_root, path_exists
 from ..sources.raw import require_columns
 from ..sources.warehouse import append_audit_log, read_silver, seed_audit_log, write_report, write_silver
 from . import analytics, quality
@@ -92,20 +92,13 @@ def star_schema_build(
     write_report(metrics_row, f"{base}/reports/etl_metrics")
 
     audit_uri = f"{base}/audit"
-    if not _exists(spark, audit_uri):
+    if not path_exists(spark, audit_uri):
         if history is None:
             history = spark.createDataFrame([], "audit_id bigint, created_at timestamp_ntz")
         seed_audit_log(history, audit_uri)
     return append_audit_log(spark, audit_uri, metrics_row, run_time)
 
 
-def _exists(spark: SparkSession, uri: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
 def created_row(audit: DataFrame) -> DataFrame:
     """The audit row in its published column order."""
     return audit.select(

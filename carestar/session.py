@@ -47,3 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_location(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``purpose``."""
     return f"{checkpoint_root(spark)}/carestar-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, uri: str) -> bool:
+    """Whether ``uri`` exists on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
