@@ -130,3 +130,19 @@ def test_audit_append_is_idempotent_per_run(spark, scratch_dir):
     later = warehouse.append_audit_log(spark, uri, metrics, t + dt.timedelta(days=1)).first()
     assert later.audit_id == 6
     assert warehouse.read_audit_log(spark, uri).where(F.col("audit_id") == 6).count() == 1
+
+
+def test_create_star_schema_and_load_into_catalog(spark, data_dir, scratch_dir):
+    from carestar.plans.star import build_star
+    from carestar.schemas import GOLD_SCHEMAS, STAR_TABLES
+    from carestar.sources.raw import read_intake
+
+    gold = warehouse.create_star_schema(spark, "clinictest")
+    created = spark.table(f"{gold}.dim_appointment").schema.fields
+    assert [(f.name, f.dataType) for f in created] == [(f.name, f.dataType) for f in GOLD_SCHEMAS["dim_appointment"].fields]
+    star = build_star(read_intake(spark, os.path.join(data_dir, "sf0.001")))
+    silver = os.path.join(scratch_dir, "silver")
+    warehouse.write_silver({n: getattr(star, n) for n in STAR_TABLES}, silver, csv_export=True)
+    counts = {r.table_name: r.rows_loaded for r in warehouse.load_by_name(spark, f"{silver}/csv", database=gold).collect()}
+    assert counts["fact_treatment"] == star.fact_treatment.count()
+    assert spark.table(f"{gold}.fact_treatment").schema["cost"].dataType.simpleString() == "decimal(12,2)"
