@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, approx, cleaning, linkage, pipeline, quality
+from .plans import analytics, anomalies, approx, cleaning, linkage, pipeline, quality
 from .plans.star import Star, build_star
 from .schemas import STAR_TABLES
 from .session import checkpoint_root, work_location
@@ -377,3 +377,16 @@ def approx_top_doctors(spark: SparkSession, source: str) -> DataFrame:
 def approx_type_cost_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimated cost percentiles per treatment type."""
     return approx.approx_type_cost_percentiles(_star(spark, source).fact_treatment)
+
+
+def learned_cost_anomalies(spark: SparkSession, source: str) -> DataFrame:
+    """Learned expected cost of every fact treatment, with anomaly score and flag."""
+    checkpoint_root(spark)
+    s = _star(spark, source)
+    return anomalies.learned_cost_anomalies(s.fact_treatment, s.dim_appointment)
+
+
+def learned_patient_matching(spark: SparkSession, source: str) -> DataFrame:
+    """Patient ids linked as one person despite spelling differences."""
+    checkpoint_root(spark)
+    return linkage.learned_patient_matching(read_table(spark, source, "patients"))

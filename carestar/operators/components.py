@@ -1,4 +1,4 @@
-"""Connected components of a node-to-group membership graph.
+"""Connected components of node-to-group membership graphs.
 
 Nodes that share a group are linked; components are the transitive closure.
 Linking through the group instead of emitting every pair of members keeps a
@@ -8,42 +8,54 @@ group-to-node minimums until nothing changes. Both steps are partially
 aggregated ``groupBy``s, so a very large group costs one row per map task
 before its shuffle. Labels are checkpointed each round to keep the lineage
 short.
+
+Several membership frames may be given at once, each with its own group
+column type (for example plain keys beside keys compared under a collation);
+a node's label then flows through all of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def min_label_components(
-    membership: DataFrame,
+    membership: DataFrame | list[DataFrame],
     node: str = "node",
     group: str = "group",
     max_rounds: int = 64,
 ) -> DataFrame:
     """Return ``(node, component)`` where component is the smallest node id of its component.
 
-    ``membership`` holds ``(node, group)`` pairs; a node without groups should
-    still appear once with a null group so it forms a component of one.
+    Each membership frame holds ``(node, group)`` pairs; a node without groups
+    should still appear once with a null group so it forms a component of one.
     """
-    links = membership.select(F.col(node).alias("node"), F.col(group).alias("grp")).where(F.col("node").isNotNull())
-    links = links.distinct().checkpoint()
-    member_links = links.where(F.col("grp").isNotNull())
-    labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    frames = membership if isinstance(membership, list) else [membership]
+    links = [
+        f.select(F.col(node).alias("node"), F.col(group).alias("grp")).where(F.col("node").isNotNull()).distinct().checkpoint()
+        for f in frames
+    ]
+    member_links = [lk.where(F.col("grp").isNotNull()) for lk in links]
+    nodes = reduce(DataFrame.unionByName, [lk.select("node") for lk in links]).distinct()
+    labels = nodes.withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
-        group_min = member_links.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        offered = member_links.join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("offer"))
+        offers = []
+        for lk in member_links:
+            group_min = lk.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
+            offers.append(lk.join(group_min, "grp").select("node", F.col("glabel").alias("offer")))
+        offered = reduce(DataFrame.unionByName, offers).groupBy("node").agg(F.min("offer").alias("offer"))
         updated = (
             labels.join(offered, "node", "left")
             .select("node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
             .checkpoint()
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
+        labels = updated
         if changed.limit(1).count() == 0:
-            labels = updated
             break
-        labels = updated
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
