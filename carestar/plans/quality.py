@@ -60,7 +60,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _raw_counts(tables: dict[str, DataFrame]) -> DataFrame:
+def raw_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row: rows_extracted and invalid_records over the three raw tables."""
     parts = [
         COERCERS[t](tables[t]).agg(_count().alias("rows"), F.count_if(F.col("reason").isNotNull()).alias("invalid"))
@@ -95,7 +95,11 @@ def run_metrics(tables: dict[str, DataFrame], star: Star) -> DataFrame:
     rows_loaded = rows_transformed - orphan_appointments - orphan_treatments
     - cascaded_treatments + dim_doctor rows.
     """
-    raw = _raw_counts(tables)
+    return metrics_from_counts(raw_counts(tables), star)
+
+
+def metrics_from_counts(raw: DataFrame, star: Star) -> DataFrame:
+    """Run counters from a one-row frame of raw counts (rows_extracted, invalid_records) and a star."""
     clean = reduce(
         DataFrame.unionByName,
         [f.agg(_count().alias("n")) for f in (star.patients, star.visits, star.treatments)],
