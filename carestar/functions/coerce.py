@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Surrounding white space removed before any shape check: space, tab, newline,
 # carriage return, form feed and vertical tab.
-EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+EDGE_SPACE_CHARS = " \t\n\r\f\x0b"
 
 # An optional sign, digits, and an optional point followed by digits.
 DECIMAL_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
@@ -32,8 +32,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_edges(c: Column | str) -> Column:
-    """Remove surrounding ASCII white space (tabs and newlines included)."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove surrounding ASCII white space (tabs and newlines included), without a regular expression."""
+    return F.btrim(_col(c), F.lit(EDGE_SPACE_CHARS))
 
 
 def coerce_key(c: Column | str) -> Column:
@@ -43,9 +43,9 @@ def coerce_key(c: Column | str) -> Column:
     ``1e3``, ``x`` and empty text give null. The integer part is taken from
     the text itself, so ids beyond 2^53 are exact and fractions never round up.
     """
-    t = strip_edges(c)
-    whole = F.regexp_extract(t, DECIMAL_TEXT, 1)
-    return F.when(t.rlike(DECIMAL_TEXT), whole.try_cast("bigint"))
+    # One regular expression: text that does not match extracts as empty,
+    # and empty text casts to null.
+    return F.regexp_extract(strip_edges(c), DECIMAL_TEXT, 1).try_cast("bigint")
 
 
 def coerce_number(c: Column | str) -> Column:

@@ -60,7 +60,7 @@ def normalize_gender(c: Column | str) -> Column:
     Other values (``OTHER``, ``U``, empty) and null pass through as cleaned.
     """
     col = F.col(c) if isinstance(c, str) else c
-    g = F.upper(F.regexp_replace(col, r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$", ""))
+    g = F.upper(F.btrim(col, F.lit(" \t\n\r\f\x0b")))
     return F.when(g == "MALE", F.lit("M")).when(g == "FEMALE", F.lit("F")).otherwise(g)
 
 

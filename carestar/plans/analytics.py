@@ -117,11 +117,8 @@ def treatments_per_doctor(dim_doctor: DataFrame, dim_appointment: DataFrame, fac
 
 def treatment_cost_outliers(fact: DataFrame, fraction: float = HIGH_COST_FRACTION) -> DataFrame:
     """Fact rows with cost at or above the recomputed exact percentile, costliest first."""
-    return (
-        fact.crossJoin(F.broadcast(cost_threshold(fact, fraction)))
-        .where(F.col("cost") >= F.col("threshold"))
-        .drop("threshold")
-        .orderBy(F.col("cost").desc(), "treatment_id")
+    return fact.where(F.col("cost") >= cost_threshold(fact, fraction).scalar()).orderBy(
+        F.col("cost").desc(), "treatment_id"
     )
 
 

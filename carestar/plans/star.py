@@ -174,18 +174,18 @@ def _load_time_column(load_time: dt.datetime | Column) -> Column:
 def build_fact_treatment(kept_treatments: DataFrame, load_time: dt.datetime | Column | DataFrame) -> DataFrame:
     """Kept treatments flagged ``cost >= p99`` (ties flagged) and stamped with one load time.
 
-    The threshold is a one-row frame joined by broadcast: its size is fixed
-    at one row whatever the data volume. ``load_time`` is a timestamp, a
-    column expression, or a one-row frame with a ``load_time`` column.
+    The threshold is a scalar subquery over the same treatments. ``load_time``
+    is a timestamp, a column expression, or a one-row frame with a
+    ``load_time`` column.
     """
-    flagged = kept_treatments.crossJoin(F.broadcast(cost_threshold(kept_treatments))).withColumn(
-        "is_high_cost_outlier", F.col("cost") >= F.col("threshold")
-    )
+    # Scalar subqueries rather than joins: a query that never reads the flag or
+    # the load time prunes them, and with them the percentile and ingest scans.
+    flagged = kept_treatments.withColumn("is_high_cost_outlier", F.col("cost") >= cost_threshold(kept_treatments).scalar())
     if isinstance(load_time, DataFrame):
-        flagged = flagged.crossJoin(F.broadcast(load_time.select(F.col("load_time").alias("load_timestamp"))))
+        stamp = load_time.select("load_time").scalar()
     else:
-        flagged = flagged.withColumn("load_timestamp", _load_time_column(load_time))
-    return flagged.select(*FACT_COLUMNS)
+        stamp = _load_time_column(load_time)
+    return flagged.withColumn("load_timestamp", stamp).select(*FACT_COLUMNS)
 
 
 def build_star_from_clean(
