@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -188,47 +189,72 @@ def build_fact_treatment(kept_treatments: DataFrame, load_time: dt.datetime | Co
     return flagged.withColumn("load_timestamp", stamp).select(*FACT_COLUMNS)
 
 
+class LazyStar:
+    """A star whose tables are planned only when first read.
+
+    Analysing a Spark plan costs driver time, so a query that needs only the
+    fact table never plans the patient or doctor dimensions.
+    """
+
+    def __init__(self, patients, visits, treatments, load_time, threshold=DEFAULT_FREQUENT_THRESHOLD):
+        self.patients = patients
+        self.visits = visits
+        self.treatments = treatments
+        self._load_time = load_time
+        self._threshold = threshold
+
+    @cached_property
+    def kept_visits(self) -> DataFrame:
+        return self.visits.join(self.patients.select("patient_id"), "patient_id", "left_semi")
+
+    @cached_property
+    def kept_treatments(self) -> DataFrame:
+        return self.treatments.join(self.kept_visits.select("appointment_id"), "appointment_id", "left_semi")
+
+    @cached_property
+    def dim_appointment(self) -> DataFrame:
+        return build_dim_appointment(self.kept_visits, self.kept_treatments)
+
+    @cached_property
+    def dim_patient(self) -> DataFrame:
+        return build_dim_patient(self.patients.drop(*SOURCE_ORDER, "ingested_at"), self.dim_appointment, self._threshold)
+
+    @cached_property
+    def dim_doctor(self) -> DataFrame:
+        return build_dim_doctor(self.dim_appointment)
+
+    @cached_property
+    def fact_treatment(self) -> DataFrame:
+        load_time = self._load_time() if callable(self._load_time) else self._load_time
+        return build_fact_treatment(self.kept_treatments, load_time)
+
+
 def build_star_from_clean(
     patients: DataFrame,
     visits: DataFrame,
     treatments: DataFrame,
     load_time: dt.datetime | Column | DataFrame,
     threshold: int = DEFAULT_FREQUENT_THRESHOLD,
-) -> Star:
+) -> LazyStar:
     """Plan the star from clean tables that still carry their provenance columns."""
-    kept_visits = visits.join(patients.select("patient_id"), "patient_id", "left_semi")
-    kept_treatments = treatments.join(kept_visits.select("appointment_id"), "appointment_id", "left_semi")
-    dim_appointment = build_dim_appointment(kept_visits, kept_treatments)
-    dim_patient = build_dim_patient(patients.drop(*SOURCE_ORDER, "ingested_at"), dim_appointment, threshold)
-    dim_doctor = build_dim_doctor(dim_appointment)
-    fact = build_fact_treatment(kept_treatments, load_time)
-    return Star(
-        patients=patients,
-        visits=visits,
-        treatments=treatments,
-        kept_visits=kept_visits,
-        kept_treatments=kept_treatments,
-        dim_appointment=dim_appointment,
-        dim_patient=dim_patient,
-        dim_doctor=dim_doctor,
-        fact_treatment=fact,
-    )
+    return LazyStar(patients, visits, treatments, load_time, threshold)
 
 
 def build_star(
     tables: dict[str, DataFrame],
     load_time: dt.datetime | Column | DataFrame | None = None,
     threshold: int = DEFAULT_FREQUENT_THRESHOLD,
-) -> Star:
+) -> LazyStar:
     """Plan the whole star from the raw ``patients``, ``appointments`` and ``treatments`` frames.
 
     Without ``load_time`` the latest ``ingested_at`` of the inputs is used.
+    Tables are planned on first access.
     """
-    return build_star_from_clean(
+    return LazyStar(
         clean_with_source(tables["patients"], "patients"),
         clean_with_source(tables["appointments"], "appointments"),
         clean_with_source(tables["treatments"], "treatments"),
-        latest_ingest(tables) if load_time is None else load_time,
+        (lambda: latest_ingest(tables)) if load_time is None else load_time,
         threshold,
     )
 
