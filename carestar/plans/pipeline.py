@@ -4,9 +4,12 @@ Order of work, each step a Spark job over the whole inputs:
 
 1. profile the raw tables and write the quality report, before any cleaning;
 2. stop with one error naming every missing required column;
-3. clean the three tables and checkpoint them: they feed four tables and the
-   counters, and a checkpoint in the shared folder cuts their lineage so a lost
-   executor never forces the deduplication to run again;
+3. coerce each raw table once and write the typed rows, with each row's first
+   failed rule, to the output folder; then keep the first valid row per key and
+   write the clean tables beside them. Both written tables cut the lineage, so
+   a lost executor never sends the parsing or deduplication back to the raw
+   files, and the invalid-record report and raw counters read the typed rows
+   instead of parsing the text again;
 4. write the four star tables, replacing earlier copies;
 5. write the invalid-record and business-summary reports;
 6. compute the counters (after the star tables exist, so rows_loaded is known)
@@ -24,15 +27,37 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import STAR_TABLES
+from ..operators.dedupe import keep_first
+from ..schemas import RAW_COLUMNS, SOURCE_ORDER, STAR_TABLES
 from ..session import checkpoint_root, path_exists
 from ..sources.raw import require_columns
 from ..sources.warehouse import append_audit_log, read_silver, seed_audit_log, write_report, write_silver
 from . import analytics, quality
-from .cleaning import clean_with_source, invalid_record_report
+from .cleaning import COERCERS, KEYS, valid_rows
 from .star import Star, build_star_from_clean
 
 
+def invalid_counts(coerced: dict[str, DataFrame]) -> DataFrame:
+    """Rejected rows by table and first failed rule, from already typed rows."""
+    parts = [
+        coerced[t].where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("invalid_rows"))
+        .select(F.lit(t).alias("table_name"), "reason", "invalid_rows")
+        for t in RAW_COLUMNS
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def typed_counts(coerced: dict[str, DataFrame]) -> DataFrame:
+    """One row: all raw rows and rejected rows, from already typed rows."""
+    parts = [
+        coerced[t].agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason").isNotNull()).alias("invalid"))
+        for t in RAW_COLUMNS
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).agg(
+        F.sum("rows").cast("bigint").alias("rows_extracted"), F.sum("invalid").cast("bigint").alias("invalid_records")
+    )
+
+
 def latest_ingest_time(tables: dict[str, DataFrame]) -> dt.datetime:
     """The latest ``ingested_at`` over the intake tables, as one scalar."""
     from .star import latest_ingest
@@ -60,9 +85,14 @@ def star_schema_build(
     write_report(quality.quality_report(tables), f"{base}/reports/data_quality_report")
     require_columns(tables)
 
-    patients = clean_with_source(tables["patients"], "patients").checkpoint()
-    visits = clean_with_source(tables["appointments"], "appointments").checkpoint()
-    treatments = clean_with_source(tables["treatments"], "treatments").checkpoint()
+    coerced = {}
+    clean = {}
+    for t in RAW_COLUMNS:
+        COERCERS[t](tables[t]).write.mode("overwrite").parquet(f"{base}/typed/{t}")
+        coerced[t] = spark.read.parquet(f"{base}/typed/{t}")
+        keep_first(valid_rows(coerced[t]), [KEYS[t]], list(SOURCE_ORDER)).write.mode("overwrite").parquet(f"{base}/clean/{t}")
+        clean[t] = spark.read.parquet(f"{base}/clean/{t}")
+    patients, visits, treatments = clean["patients"], clean["appointments"], clean["treatments"]
     star = build_star_from_clean(patients, visits, treatments, run_time, threshold)
 
     write_silver(
@@ -71,7 +101,7 @@ def star_schema_build(
         csv_export=csv_export,
     )
     written = read_silver(spark, f"{base}/silver")
-    write_report(invalid_record_report(tables), f"{base}/reports/invalid_records")
+    write_report(invalid_counts(coerced), f"{base}/reports/invalid_records")
     write_report(
         analytics.business_summary(written["fact_treatment"], written["dim_appointment"]),
         f"{base}/reports/business_metrics_summary",
@@ -87,7 +117,7 @@ def star_schema_build(
         dim_doctor=written["dim_doctor"],
         fact_treatment=written["fact_treatment"],
     )
-    metrics = quality.run_metrics(tables, loaded)
+    metrics = quality.metrics_from_counts(typed_counts(coerced), loaded)
     metrics_row = spark.createDataFrame(metrics.collect(), metrics.schema)
     write_report(metrics_row, f"{base}/reports/etl_metrics")
 
