@@ -151,16 +151,19 @@ def signup_cohorts(dim_patient: DataFrame, dim_appointment: DataFrame, fact: Dat
     ).orderBy("signup_month")
 
 
-def business_summary(fact: DataFrame, dim_appointment: DataFrame) -> DataFrame:
-    """Mean cost, median visit minutes, population spread of treatment minutes, p99 cost; 0 on empty input."""
+def business_summary(fact: DataFrame, dim_appointment: DataFrame, percentile_method: str = "sort") -> DataFrame:
+    """Mean cost, median visit minutes, population spread of treatment minutes, p99 cost; 0 on empty input.
+
+    Use ``percentile_method="bracket"`` when both inputs are stored tables.
+    """
     moments = fact.agg(
         F.coalesce(F.avg("cost"), F.lit(0.0)).alias("average_treatment_cost"),
         F.coalesce(F.stddev_pop("duration_minutes"), F.lit(0.0)).alias("std_treatment_duration"),
     )
-    median = exact_percentiles(dim_appointment, "visit_duration_minutes", [0.5], ["m"]).select(
+    median = exact_percentiles(dim_appointment, "visit_duration_minutes", [0.5], ["m"], method=percentile_method).select(
         F.coalesce(F.col("m"), F.lit(0.0)).alias("median_visit_duration")
     )
-    p99 = cost_threshold(fact).select(F.col("threshold").alias("high_cost_threshold"))
+    p99 = cost_threshold(fact, method=percentile_method).select(F.col("threshold").alias("high_cost_threshold"))
     return moments.crossJoin(median).crossJoin(p99).select(
         "average_treatment_cost", "median_visit_duration", "std_treatment_duration", "high_cost_threshold"
     )

@@ -189,7 +189,7 @@ def refresh_star(
     if stored_fact is not None:
         untouched = stored_fact.join(F.broadcast(touched), "_bucket", "left_anti").drop("is_high_cost_outlier")
     all_costs = fact_b.select("cost") if untouched is None else fact_b.select("cost").unionByName(untouched.select("cost"))
-    threshold = cost_threshold(all_costs).first()["threshold"]
+    threshold = cost_threshold(all_costs, method="bracket").first()["threshold"]
     previous = state.read("threshold")
     moved = previous is None or previous.first()["threshold"] != threshold
     flag = (F.col("cost") >= F.lit(threshold)).alias("is_high_cost_outlier")

@@ -103,7 +103,7 @@ def star_schema_build(
     written = read_silver(spark, f"{base}/silver")
     write_report(invalid_counts(coerced), f"{base}/reports/invalid_records")
     write_report(
-        analytics.business_summary(written["fact_treatment"], written["dim_appointment"]),
+        analytics.business_summary(written["fact_treatment"], written["dim_appointment"], percentile_method="bracket"),
         f"{base}/reports/business_metrics_summary",
     )
     loaded = Star(

@@ -160,9 +160,9 @@ def build_dim_doctor(dim_appointment: DataFrame) -> DataFrame:
     )
 
 
-def cost_threshold(treatments: DataFrame, fraction: float = HIGH_COST_FRACTION) -> DataFrame:
+def cost_threshold(treatments: DataFrame, fraction: float = HIGH_COST_FRACTION, method: str = "sort") -> DataFrame:
     """One row, ``threshold``: the exact ``fraction`` percentile of cost, 0 without rows."""
-    p = exact_percentiles(treatments, "cost", [fraction], ["p"])
+    p = exact_percentiles(treatments, "cost", [fraction], ["p"], method=method)
     return p.select(F.coalesce(F.col("p"), F.lit(0.0)).alias("threshold"))
 
 
