@@ -395,3 +395,18 @@ SELECT p.*, (SELECT count(*) FROM fact_treatment f
              WHERE f.treatment_type = p.treatment_type AND f.cost >= p.p99_cost) AS outliers_within_type
 FROM pct p"""
 )
+
+OVERLAP_CHAINS_SQL = with_star(
+    """, ordered AS (
+  SELECT patient_id, appointment_id, start_time, end_time,
+         max(end_time) OVER (PARTITION BY patient_id ORDER BY start_time, appointment_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_end_before
+  FROM dim_appointment),
+numbered AS (
+  SELECT *, sum(CASE WHEN max_end_before IS NULL OR start_time >= max_end_before THEN 1 ELSE 0 END)
+            OVER (PARTITION BY patient_id ORDER BY start_time, appointment_id ROWS UNBOUNDED PRECEDING) AS chain
+  FROM ordered)
+SELECT patient_id, min(appointment_id) AS chain_id, count(*) AS visit_count,
+       min(start_time) AS chain_start, max(end_time) AS chain_end
+FROM numbered GROUP BY patient_id, chain HAVING count(*) >= 2"""
+)

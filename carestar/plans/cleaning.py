@@ -313,3 +313,35 @@ valid AS (
 SELECT table_name, key_value, count(*) AS valid_rows,
        arg_min(src_file, (src_file, src_line)) AS kept_file, arg_min(src_line, (src_file, src_line)) AS kept_line
 FROM valid GROUP BY ALL HAVING count(*) > 1"""
+
+def _quarantine_sql() -> str:
+    def raw_map(cols: list[str]) -> str:
+        return "map([" + ", ".join(f"'{c}'" for c in cols) + "], [" + ", ".join(cols) + "])"
+
+    patients = f"""
+SELECT 'patients' AS table_name,
+       CASE WHEN {_sql_key('patient_id')} IS NULL THEN 'bad_patient_id'
+            WHEN {_sql_name('patient_name')} IS NULL THEN 'bad_patient_name'
+            WHEN {_sql_date('dob')} IS NULL THEN 'bad_dob' END AS reason,
+       src_file, src_line, {raw_map(list(RAW_COLUMNS['patients']))} AS raw
+FROM patients"""
+    appointments = f"""
+SELECT 'appointments', CASE WHEN {_sql_key('appointment_id')} IS NULL THEN 'bad_appointment_id'
+            WHEN {_sql_key('patient_id')} IS NULL THEN 'bad_patient_id'
+            WHEN {_sql_key('doctor_id')} IS NULL THEN 'bad_doctor_id'
+            WHEN s_ IS NULL THEN 'bad_start_time' WHEN e_ IS NULL THEN 'bad_end_time'
+            WHEN epoch_us(e_) - epoch_us(s_) <= 0 THEN 'non_positive_duration' END,
+       src_file, src_line, {raw_map(list(RAW_COLUMNS['appointments']))}
+FROM (SELECT *, {_sql_timestamp('start_time')} AS s_, {_sql_timestamp('end_time')} AS e_ FROM appointments)"""
+    treatments = f"""
+SELECT 'treatments', CASE WHEN {_sql_key('treatment_id')} IS NULL THEN 'bad_treatment_id'
+            WHEN {_sql_key('appointment_id')} IS NULL THEN 'bad_appointment_id'
+            WHEN treatment_type IS NULL THEN 'bad_treatment_type'
+            WHEN d_ IS NULL THEN 'bad_duration' WHEN c_ IS NULL THEN 'bad_cost'
+            WHEN d_ <= 0 THEN 'non_positive_duration' WHEN c_ < 0 THEN 'negative_cost' END,
+       src_file, src_line, {raw_map(list(RAW_COLUMNS['treatments']))}
+FROM (SELECT *, {_sql_number('duration_minutes')} AS d_, {_sql_number('cost')} AS c_ FROM treatments)"""
+    return f"SELECT * FROM ({patients} UNION ALL {appointments} UNION ALL {treatments}) WHERE reason IS NOT NULL"
+
+
+QUARANTINE_INVALID_ROWS_SQL = _quarantine_sql()

@@ -114,3 +114,36 @@ def test_exact_percentiles_do_not_depend_on_bracket_width(spark, accuracy):
     got = exact_percentiles(df, "v", [0.01, 0.5, 0.99], ["a", "b", "c"], accuracy=accuracy, method="bracket").first()
     for q, name in ((0.01, "a"), (0.5, "b"), (0.99, "c")):
         assert got[name] == pytest.approx(float(np.percentile(values, q * 100)), rel=1e-12)
+
+
+def test_overlap_chains_match_pairwise_union_find(spark, data_dir):
+    import os
+
+    from carestar import jobs
+
+    source = os.path.join(data_dir, "sf0.001")
+    visits = [tuple(r) for r in jobs.dim_appointment(spark, source).select("patient_id", "appointment_id", "start_time", "end_time").collect()]
+    parent = {v[1]: v[1] for v in visits}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    by_patient = {}
+    for v in visits:
+        by_patient.setdefault(v[0], []).append(v)
+    for rows in by_patient.values():
+        for i, a in enumerate(rows):
+            for b in rows[i + 1 :]:
+                if a[2] < b[3] and b[2] < a[3]:
+                    ra, rb = find(a[1]), find(b[1])
+                    parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for v in visits:
+        groups.setdefault(find(v[1]), []).append(v)
+    want = sorted(
+        (g[0][0], min(x[1] for x in g), len(g), min(x[2] for x in g), max(x[3] for x in g)) for g in groups.values() if len(g) >= 2
+    )
+    got = sorted(tuple(r) for r in jobs.overlap_chains(spark, source).collect())
+    assert got == want

@@ -45,6 +45,8 @@ CASES = {
     "high_cost_patients": analytics.HIGH_COST_PATIENTS_SQL,
     "gender_mix": analytics.GENDER_MIX_SQL,
     "type_cost_percentiles": analytics.TYPE_COST_PERCENTILES_SQL,
+    "overlap_chains": analytics.OVERLAP_CHAINS_SQL,
+    "quarantine_invalid_rows": cleaning.QUARANTINE_INVALID_ROWS_SQL,
     "quality_report": quality.QUALITY_REPORT_SQL,
     "orphan_appointment_rows": quality.ORPHAN_APPOINTMENT_ROWS_SQL,
     "orphan_treatment_rows": quality.ORPHAN_TREATMENT_ROWS_SQL,
