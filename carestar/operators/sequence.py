@@ -24,16 +24,20 @@ def previous_value(
     order: Sequence[str],
     value: str,
     out: str,
+    within: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same ``key`` in ``order``.
 
     ``bucket`` must be non-decreasing along ``order`` within a key (a coarse
     time bucket of the first order column). The first row of a key gets null.
-    ``order`` must identify rows within a key.
+    ``order`` must identify rows within a key. With ``within`` (``key`` and
+    ``bucket`` pairs) only rows of those buckets are returned, while the
+    bucket summaries still cover all of ``df``.
     """
     ordering = [F.col(c).asc() for c in order]
     in_bucket = Window.partitionBy(key, bucket).orderBy(*ordering)
-    rows = df.withColumn("_prev_in_bucket", F.lag(value).over(in_bucket)).withColumn(
+    picked = df if within is None else df.join(within.select(key, bucket).distinct(), [key, bucket], "left_semi")
+    rows = picked.withColumn("_prev_in_bucket", F.lag(value).over(in_bucket)).withColumn(
         "_pos_in_bucket", F.row_number().over(in_bucket)
     )
     # Last value of every non-empty bucket, then the last value of the bucket before it.
@@ -89,3 +93,21 @@ def running_count(
     return joined.withColumn(out, F.col("_count_in_bucket") + F.col("_earlier_count")).drop(
         "_count_in_bucket", "_earlier_count"
     )
+
+
+def next_bucket(buckets: DataFrame, marks: DataFrame, key: str, bucket: str) -> DataFrame:
+    """For each ``(key, bucket)`` mark, the next non-empty bucket of that key after it.
+
+    ``buckets`` lists the non-empty ``(key, bucket)`` pairs. The window runs over
+    at most one row per key and bucket, plus the marks.
+    """
+    rows = buckets.select(key, bucket, F.lit(False).alias("_mark")).unionByName(
+        marks.select(key, bucket, F.lit(True).alias("_mark"))
+    )
+    later = Window.partitionBy(key).orderBy(F.col(bucket)).rangeBetween(1, Window.unboundedFollowing)
+    return (
+        rows.withColumn("_next", F.min(F.when(~F.col("_mark"), F.col(bucket))).over(later))
+        .where(F.col("_mark"))
+        .select(key, F.col(bucket), "_next")
+        .distinct()
+    )

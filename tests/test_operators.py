@@ -147,3 +147,13 @@ def test_overlap_chains_match_pairwise_union_find(spark, data_dir):
     )
     got = sorted(tuple(r) for r in jobs.overlap_chains(spark, source).collect())
     assert got == want
+
+
+def test_previous_value_within_selected_buckets(skewed):
+    order = ["s", "file", "line"]
+    full = {r.line: r.prev for r in previous_value(skewed, "k", "hour", order, "e", "prev").collect()}
+    chosen = skewed.select("k", "hour").distinct().where("hour % 7 = 0")
+    part = previous_value(skewed, "k", "hour", order, "e", "prev", within=chosen).collect()
+    expected_lines = {r.line for r in skewed.join(chosen, ["k", "hour"], "left_semi").collect()}
+    assert {r.line for r in part} == expected_lines
+    assert all(r.prev == full[r.line] for r in part)
