@@ -35,3 +35,8 @@ def hour_bucket(c: Column | str) -> Column:
     """Whole hours since 1970-01-01 of a ``timestamp_ntz``, without time zone."""
     col = _col(c)
     return F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(col)
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive datetime, built from its text so no time zone applies."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -32,6 +32,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timefn import ntz_literal
 from ..operators.dedupe import keep_first
 from ..schemas import SOURCE_ORDER, STAR_TABLES
 from ..session import checkpoint_root, path_exists
@@ -136,7 +137,7 @@ def _rebuild_buckets(state: StarState, buckets: DataFrame, load_time: dt.datetim
     dim_patient = build_dim_patient(patients_b.drop(*SOURCE_ORDER, "ingested_at"), dim_appointment, threshold_rows)
     fact = (
         kept_treatments.join(kept_visits.select("appointment_id", "patient_id"), "appointment_id")
-        .withColumn("load_timestamp", F.lit(load_time).cast("timestamp_ntz"))
+        .withColumn("load_timestamp", ntz_literal(load_time))
         .withColumn("_bucket", _bucket("patient_id", b))
         .drop("patient_id")
     )

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import doctor_label
-from ..functions.timefn import hour_bucket, month_key
+from ..functions.timefn import hour_bucket, month_key, ntz_literal
 from ..operators.percentile import exact_percentiles
 from ..operators.sequence import previous_value
 from ..schemas import SOURCE_ORDER
@@ -169,7 +169,7 @@ def cost_threshold(treatments: DataFrame, fraction: float = HIGH_COST_FRACTION,
 def _load_time_column(load_time: dt.datetime | Column) -> Column:
     if isinstance(load_time, Column):
         return load_time.cast("timestamp_ntz")
-    return F.lit(load_time).cast("timestamp_ntz")
+    return ntz_literal(load_time)
 
 
 def build_fact_treatment(kept_treatments: DataFrame, load_time: dt.datetime | Column | DataFrame) -> DataFrame:

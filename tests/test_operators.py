@@ -157,3 +157,18 @@ def test_previous_value_within_selected_buckets(skewed):
     expected_lines = {r.line for r in skewed.join(chosen, ["k", "hour"], "left_semi").collect()}
     assert {r.line for r in part} == expected_lines
     assert all(r.prev == full[r.line] for r in part)
+
+
+def test_ntz_literal_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from carestar.functions.timefn import ntz_literal
+
+    # A wall-clock time inside a daylight-saving gap of the session zone.
+    t = dt.datetime(2025, 3, 9, 2, 30, 0, 123456)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert spark.range(1).select(ntz_literal(t).alias("x")).first().x == t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
