@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and splits
 # skewed partitions at run time; ANSI mode stays on so gold casts fail loudly.
@@ -49,6 +49,18 @@ def work_location(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/carestar-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and return the written table.
+
+    The result has no lineage to recompute when executors are lost, and any number of later
+    steps may read it at the cost of a scan.
+    """
+    spark = df.sparkSession
+    location = work_location(spark, purpose)
+    df.write.parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
+
+
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether ``uri`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
