@@ -17,7 +17,7 @@ def write_new_file(folder: str, suffix: str, data: bytes | bytearray | memoryvie
     name = f"{folder.rstrip('/')}/{uuid.uuid4().hex}{suffix}"
     system, path = fs.FileSystem.from_uri(name)
     system.create_dir(path.rpartition("/")[0], recursive=True)
-    with system.open_output_stream(path) as out:
+    with system.open_output_stream(path, compression=None) as out:
         out.write(data)
     return name
 
