@@ -44,7 +44,7 @@ PAIRED_ROWS = 64
 #: Bins of the histogram that bounds how many shingles two documents can share.
 BINS = 256
 #: Rows of a block, and columns that one step of a block's product takes.
-BLOCK_ROWS, BLOCK_COLUMNS = 512, 4096
+BLOCK_ROWS, BLOCK_COLUMNS = 1024, 4096
 
 
 def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -181,8 +181,8 @@ def shared_counts(rows: list[np.ndarray]) -> np.ndarray:
 
 def linked_groups(rows: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For each row: the first row that links lead to, and its number of direct links."""
-    size = np.array([len(r) for r in rows], np.float64)
-    shared = shared_counts(rows).astype(np.float64)
+    size = np.array([len(r) for r in rows], np.float32)
+    shared = shared_counts(rows)
     linked = 100 * shared >= percent * (size[:, None] + size[None, :] - shared)
     np.fill_diagonal(linked, True)
     group = np.arange(len(rows))
@@ -211,6 +211,9 @@ def _block_links(members: DataFrame, width: int, percent: int) -> DataFrame:
     blocks = spread.select(
         "doc_id", "text", "cluster", F.least("own", "other").alias("upper"), F.greatest("own", "other").alias("lower")
     )
+    # A fixed number of partitions: small blocks would be put together by size, but their work is not small.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.repartition(tasks, "cluster", "upper", "lower")
     return blocks.groupBy("cluster", "upper", "lower").applyInArrow(multiply, "a long, b long")
 
 
