@@ -8,7 +8,6 @@ for jobs that write (marked in their docstrings).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import analytics, anomalies, approx, cleaning, linkage, pipeline, quality
@@ -19,41 +18,9 @@ from .sources import landing, warehouse
 from .sources.raw import read_intake, read_table
 
 
-class _ReusedStar:
-    """The clean and star tables of one intake folder, kept for the life of the application.
-
-    Reports over the same intake share one cleaning: the first report that
-    reads a table materialises it (memory first, spilling to disk), later
-    reports read the stored copy. Lost blocks are recomputed from lineage.
-    """
-
-    def __init__(self, star):
-        self._star = star
-        self._kept = {}
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        if name not in self._kept:
-            self._kept[name] = getattr(self._star, name).persist(StorageLevel.MEMORY_AND_DISK)
-        return self._kept[name]
-
-
-_REUSED: dict[tuple[str, str], _ReusedStar] = {}
-
-
 def _star(spark: SparkSession, source: str) -> Star:
-    key = (spark.sparkContext.applicationId, source.rstrip("/"))
-    if key not in _REUSED:
-        _REUSED[key] = _ReusedStar(build_star(read_intake(spark, source)))
-    return _REUSED[key]
-
-
-def release(spark: SparkSession) -> None:
-    """Drop the tables kept for reuse by this application's reports."""
-    for key in [k for k in _REUSED if k[0] == spark.sparkContext.applicationId]:
-        for df in _REUSED.pop(key)._kept.values():
-            df.unpersist()
+    """The star over the tables that ``source`` holds now; each query plans only the parts it reads."""
+    return build_star(read_intake(spark, source))
 
 
 # Cleaning -----------------------------------------------------------------

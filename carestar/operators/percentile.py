@@ -4,24 +4,14 @@ Spark's ``percentile`` keeps a value-to-count map and merges each group's map
 in a single task, so a group with many distinct values must fit in one
 executor. Here no group is ever gathered in one task:
 
-1. one aggregation gives each group's size and, from mergeable quantile
-   summaries (``percentile_approx``), values just below and just above every
-   requested fraction;
-2. a counting pass checks that the exact target ranks fall inside each
-   bracket and counts the rows below it;
-3. only the rows inside a bracket (a small share of the data) are
-   range-partitioned and sorted to find their exact ranks.
+1. rows are counted per group and range of values. Ranges are a fixed function
+   of the value, each less than half a percent wide, so there are few of them;
+2. running totals over the ranges tell which range holds each target rank;
+3. only in those ranges, the distinct values are counted and their running
+   totals give the exact value at each rank.
 
-A group whose bracket misses its target (possible only with an unlucky
-summary) brackets all its values instead, so the answer is always exact. The
-ranking step spreads even a single huge group over all tasks: each row's rank
-is its partition's offset (a per-partition count summary, one row per group
-and partition) plus its position in the sorted partition.
-
-Bracketing reads its input three times and sorts almost nothing, which suits
-inputs already written to storage. For an input computed on the fly
-(``method="sort"``) every row is ranked in one range-partitioned sort instead,
-so the input is computed once.
+Nothing depends on how Spark deals rows to partitions, so every plan gives the
+same result. Both counts are aggregated before they are shuffled.
 
 The value at fraction ``q`` is ``v[lo] + (v[hi] - v[lo]) * (p - lo)`` where
 ``p = q * (n - 1)``, ``lo = floor(p)`` and ``hi = ceil(p)`` over the group's
@@ -32,133 +22,53 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Ranges per factor of e.
+RANGES = 256
 
-def rank_in_group(df: DataFrame, keys: Sequence[str], value: str = "_v") -> DataFrame:
-    """Add ``_rank`` (0-based ascending position of ``value`` within ``keys``) and ``_n`` (group size).
-
-    ``df`` should hold only ``keys`` and ``value`` with no null values.
-    """
-    keys = list(keys)
-    ordered = df.repartitionByRange(*keys, value).sortWithinPartitions(*keys, value)
-    pos = ordered.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    parts = pos.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    offsets = parts.select(
-        *keys,
-        "_part",
-        "_first",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(whole).alias("_n"),
-    )
-    return pos.join(offsets, [*keys, "_part"]).select(
-        *keys,
-        value,
-        (F.col("_offset") + F.col("_mid") - F.col("_first")).alias("_rank"),
-        "_n",
-    )
-
-
-# Relative rank error of the quantile summaries that bracket each target.
-BRACKET_ACCURACY = 10000
 
-
-def _bracketed(vals: DataFrame, keys: list[str], fractions: Sequence[float], accuracy: int) -> DataFrame:
-    """Rows ``(keys, _i, _v, _rank)`` where ``_rank`` is the exact rank of ``_v`` in its group.
-
-    Only rows inside fraction ``_i``'s bracket are returned.
-    """
-    margin = 4.0 / accuracy
-    probes = []
-    for q in fractions:
-        probes += [max(0.0, q - margin), min(1.0, q + margin)]
-    stats = [F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_probe")]
-    approx = vals.groupBy(*keys).agg(*stats) if keys else vals.agg(*stats)
-    approx = approx.select(
-        *keys,
-        "_n",
-        *[F.col("_probe")[2 * i].alias(f"_lo{i}") for i in range(len(fractions))],
-        *[F.col("_probe")[2 * i + 1].alias(f"_hi{i}") for i in range(len(fractions))],
-    )
-    # One row per group: a join whose small side adaptive execution can broadcast.
-    with_bounds = vals.join(approx, keys) if keys else vals.crossJoin(F.broadcast(approx))
-    counted = [
-        c
-        for i in range(len(fractions))
-        for c in (
-            F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}"),
-            F.count_if((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}"))).alias(f"_in{i}"),
-        )
-    ]
-    counts = with_bounds.groupBy(*keys).agg(*counted) if keys else with_bounds.agg(*counted)
-    bounds = approx.join(counts, keys) if keys else approx.crossJoin(counts)
-    brackets = []
-    for i, q in enumerate(fractions):
-        p = F.lit(float(q)) * (F.col("_n") - 1)
-        lo, hi = F.floor(p).cast("bigint"), F.ceil(p).cast("bigint")
-        below, inside = F.col(f"_below{i}"), F.col(f"_in{i}")
-        hit = (below <= lo) & (hi < below + inside)
-        brackets.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                F.when(hit, F.col(f"_lo{i}")).alias("low"),
-                F.when(hit, F.col(f"_hi{i}")).alias("high"),
-                F.when(hit, below).otherwise(F.lit(0)).cast("bigint").alias("offset"),
-            )
-        )
-    meta = bounds.select(*keys, F.explode(F.array(*brackets)).alias("_b")).select(*keys, "_b.*")
-    tagged = (
-        vals.join(meta, keys) if keys else vals.crossJoin(F.broadcast(meta))
-    ).where(
-        (F.col("low").isNull() | (F.col("_v") >= F.col("low"))) & (F.col("high").isNull() | (F.col("_v") <= F.col("high")))
-    )
-    ranked = rank_in_group(tagged.select(*keys, F.col("i").alias("_i"), "_v"), [*keys, "_i"])
-    offsets = meta.select(*keys, F.col("i").alias("_i"), "offset")
-    return ranked.join(offsets, [*keys, "_i"]).select(
-        *keys, "_i", "_v", (F.col("_rank") + F.col("offset")).alias("_rank")
-    )
+def value_range(value: Column) -> Column:
+    """Number of the range that holds a value; it never falls as the value grows."""
+    return (F.signum(value) * F.floor(F.log1p(F.abs(value)) * RANGES)).cast("bigint")
 
 
 def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    fractions: Sequence[float],
-    names: Sequence[str],
-    by: Sequence[str] = (),
-    accuracy: int = BRACKET_ACCURACY,
-    method: str = "sort",
+    df: DataFrame, value: str, fractions: Sequence[float], names: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Exact linear-interpolation percentiles of ``value`` per group of ``by``.
 
     Returns one row per group with at least one non-null value: the ``by``
     columns, ``n`` (non-null count) and one double column per name. Without
     ``by`` the result has one row, with nulls when there are no values.
-    ``method`` is ``"sort"`` (rank every value in one sort) or ``"bracket"``
-    (rank only the values near each target; best for stored inputs).
     """
     keys = list(by)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if method == "bracket":
-        sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")) if keys else vals.agg(F.count(F.lit(1)).alias("n"))
-        ranked = _bracketed(vals, keys, fractions, accuracy)
-        with_n = ranked.join(sizes, keys) if keys else ranked.crossJoin(F.broadcast(sizes))
-    elif method == "sort":
-        with_n = rank_in_group(vals, keys).withColumnRenamed("_n", "n").withColumn("_i", F.lit(None).cast("int"))
-    else:
-        raise ValueError(f"unknown percentile method {method!r}")
-    aggs = [F.max("n").alias("n")]
-    for i, q in enumerate(fractions):
-        p = F.lit(float(q)) * (F.col("n") - 1)
-        mine = F.col("_i").isNull() | (F.col("_i") == i)
-        aggs.append(F.max(F.when(mine & (F.col("_rank") == F.floor(p)), F.col("_v"))).alias(f"_lo{i}"))
-        aggs.append(F.max(F.when(mine & (F.col("_rank") == F.ceil(p)), F.col("_v"))).alias(f"_hi{i}"))
-        aggs.append(F.max(p - F.floor(p)).alias(f"_frac{i}"))
-    grouped = with_n.groupBy(*keys).agg(*aggs) if keys else with_n.agg(*aggs)
-    outs = [F.col(k) for k in keys] + [F.col("n")]
-    for i, name in enumerate(names):
-        lo_v, hi_v, frac = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_frac{i}")
-        outs.append((lo_v + (hi_v - lo_v) * frac).alias(name))
-    return grouped.select(*outs)
+    vals = vals.withColumn("_range", value_range(F.col("_v")))
+    ranges = (
+        vals.groupBy(*keys, "_range")
+        .agg(F.count(F.lit(1)).alias("_in"))
+        .withColumn("n", F.sum("_in").over(Window.partitionBy(*keys)))
+        .withColumn("_before", F.sum("_in").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("_in"))
+    )
+    places = [F.lit(float(q)) * (F.col("n") - 1) for q in fractions]
+    ranks = [edge(p).cast("bigint") for p in places for edge in (F.floor, F.ceil)]
+    holds = F.exists(F.array(*ranks), lambda r: (r >= F.col("_before")) & (r < F.col("_before") + F.col("_in")))
+    own = {c: f"_own_{i}" for i, c in enumerate([*keys, "_range"])}
+    wanted = ranges.where(holds).drop("_in").withColumnsRenamed(own)
+    same = [F.col(c).eqNullSafe(F.col(o)) for c, o in own.items()]
+    counted = (
+        vals.join(wanted, same)
+        .groupBy(*keys, "_range", "_before", "n", "_v")
+        .agg(F.count(F.lit(1)).alias("_times"))
+    )
+    upto = F.sum("_times").over(Window.partitionBy(*keys, "_range").orderBy("_v")) + F.col("_before")
+    placed = counted.withColumn("_upto", upto).withColumn("_from", F.col("_upto") - F.col("_times"))
+    at = [F.max(F.when((r >= F.col("_from")) & (r < F.col("_upto")), F.col("_v"))) for r in ranks]
+    found = placed.groupBy(*keys).agg(F.max("n").alias("n"), *[a.alias(f"_at{i}") for i, a in enumerate(at)])
+    outs = []
+    for i, (p, name) in enumerate(zip(places, names)):
+        low, high = F.col(f"_at{2 * i}"), F.col(f"_at{2 * i + 1}")
+        outs.append((low + (high - low) * (p - F.floor(p))).alias(name))
+    return found.select(*keys, F.coalesce("n", F.lit(0)).alias("n"), *outs)

@@ -34,6 +34,8 @@ def previous_value(
     ``bucket`` pairs) only rows of those buckets are returned, while the
     bucket summaries still cover all of ``df``.
     """
+    # Rows that come in partitioned by the key alone would keep a hot key in one task.
+    df = df.repartition(key, bucket)
     ordering = [F.col(c).asc() for c in order]
     in_bucket = Window.partitionBy(key, bucket).orderBy(*ordering)
     picked = df if within is None else df.join(within.select(key, bucket).distinct(), [key, bucket], "left_semi")
@@ -60,6 +62,8 @@ def running_max_before(
     out: str,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` over all earlier rows of the key, null for the first."""
+    # Rows that come in partitioned by the key alone would keep a hot key in one task.
+    df = df.repartition(key, bucket)
     ordering = [F.col(c).asc() for c in order]
     in_bucket = Window.partitionBy(key, bucket).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
     rows = df.withColumn("_max_in_bucket", F.max(value).over(in_bucket))
@@ -80,6 +84,8 @@ def running_count(
     out: str,
 ) -> DataFrame:
     """Add ``out``: how many rows up to and including this one have ``flag`` true, per key."""
+    # Rows that come in partitioned by the key alone would keep a hot key in one task.
+    df = df.repartition(key, bucket)
     ordering = [F.col(c).asc() for c in order]
     upto = Window.partitionBy(key, bucket).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
     as_int = F.col(flag).cast("bigint")

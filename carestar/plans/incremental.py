@@ -20,8 +20,12 @@ files received, with the same load time. Each batch:
 6. rebuilds the doctor dimension (a distinct over visit doctors);
 7. records the processed files and appends one audit row.
 
-Every step replaces whole partitions it computes from stored state, so a batch
-that stopped part-way can simply be run again.
+The merged clean rows and the changes of step 2 are first written aside as the
+batch's plan; only then does stored state change. Every later step replaces whole
+partitions computed from that plan and stored state, so a batch that stopped
+part-way is run again from its plan and ends as if it had never stopped. Its
+files count as processed once everything else is done; running a finished batch
+again changes nothing.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +79,16 @@ class StarState:
         return "/".join([self.uri, *parts])
 
     def read(self, *parts: str) -> DataFrame | None:
+        """The stored table, or None where nothing was ever completely written."""
         p = self.path(*parts)
-        return self.spark.read.parquet(p) if path_exists(self.spark, p) else None
+        if not path_exists(self.spark, p):
+            return None
+        try:
+            return self.spark.read.parquet(p)
+        except AnalysisException as e:
+            if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return None
+            raise
 
     def processed_files(self) -> DataFrame | None:
         return self.read("processed")
@@ -91,8 +104,8 @@ class StarState:
         return {name: self.star_table(name).drop("_bucket") for name in STAR_TABLES}
 
 
-def _merge_clean(state: StarState, table: str, new_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge one table's batch into its stored clean rows; return (new winners, replaced winners)."""
+def _plan_merge(state: StarState, table: str, new_raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One table's clean rows after the batch in all touched buckets, its new winners and the replaced ones."""
     key = KEYS[table]
     candidates = keep_first(valid_rows(COERCERS[table](new_raw)), [key], list(SOURCE_ORDER)).withColumn(
         "_bucket", _bucket(key, state.buckets)
@@ -100,17 +113,35 @@ def _merge_clean(state: StarState, table: str, new_raw: DataFrame) -> tuple[Data
     stored = state.clean(table)
     if stored is None:
         merged = candidates.checkpoint()
-        _overwrite_partitions(merged, state.path("clean", table), "_bucket")
-        return merged.drop("_bucket"), merged.where(F.lit(False)).drop("_bucket")
+        return merged, merged.drop("_bucket"), merged.where(F.lit(False)).drop("_bucket")
     touched = candidates.select("_bucket").distinct()
     old = stored.join(F.broadcast(touched), "_bucket", "left_semi")
     merged = keep_first(old.unionByName(candidates), [key], list(SOURCE_ORDER)).checkpoint()
     row_id = [key, *SOURCE_ORDER]
-    # Both are materialised before the stored buckets are replaced below.
-    won = merged.join(old.select(*row_id), row_id, "left_anti").drop("_bucket").checkpoint()
-    lost = old.join(merged.select(*row_id), row_id, "left_anti").drop("_bucket").checkpoint()
-    _overwrite_partitions(merged, state.path("clean", table), "_bucket")
-    return won, lost
+    won = merged.join(old.select(*row_id), row_id, "left_anti").drop("_bucket")
+    lost = old.join(merged.select(*row_id), row_id, "left_anti").drop("_bucket")
+    return merged, won, lost
+
+
+def _batch_plan(state: StarState, batch: dict[str, DataFrame], batch_id: int) -> str:
+    """Write what the batch changes, unless an earlier attempt has, and return the plan's folder."""
+    done = state.processed_files()
+    plan = f"plans/batch-{batch_id}"
+    if path_exists(state.spark, state.path(plan, "ready", "_SUCCESS")):
+        return plan
+    new = {}
+    for t in TABLES:
+        rows = batch[t]
+        if done is not None:
+            rows = rows.join(done.select("src_file").distinct(), "src_file", "left_anti")
+        new[t] = rows.checkpoint()
+        for name, df in zip(("merged", "won", "lost"), _plan_merge(state, t, new[t])):
+            df.write.mode("overwrite").parquet(state.path(plan, t, name))
+    quality.raw_counts(new).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(state.path(plan, "raw_counts"))
+    files = reduce(DataFrame.unionByName, [new[t].select("src_file") for t in TABLES]).distinct()
+    files.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(state.path(plan, "files"))
+    state.spark.range(1).write.mode("overwrite").parquet(state.path(plan, "ready"))
+    return plan
 
 
 def _affected_patients(state: StarState, changed: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
@@ -164,16 +195,14 @@ def refresh_star(
     checkpoint_root(spark)
     state = StarState(spark, state_uri, buckets)
     done = state.processed_files()
-    new = {}
-    for t in TABLES:
-        rows = batch[t]
-        if done is not None:
-            rows = rows.join(done.select("src_file").distinct(), "src_file", "left_anti")
-        new[t] = rows.checkpoint()
+    if done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count():
+        return _row_counts(state)
+    plan = _batch_plan(state, batch, batch_id)
     # Raw counts of this batch feed the cumulative audit counters.
-    raw_counts = quality.raw_counts(new).withColumn("batch_id", F.lit(batch_id))
-    _overwrite_partitions(raw_counts, state.path("raw_counts"), "batch_id")
-    changed = {t: _merge_clean(state, t, new[t]) for t in TABLES}
+    _overwrite_partitions(state.read(plan, "raw_counts"), state.path("raw_counts"), "batch_id")
+    for t in TABLES:
+        _overwrite_partitions(state.read(plan, t, "merged"), state.path("clean", t), "_bucket")
+    changed = {t: (state.read(plan, t, "won"), state.read(plan, t, "lost")) for t in TABLES}
 
     affected = _affected_patients(state, changed)
     touched = affected.select(_bucket("patient_id", buckets).alias("_bucket")).distinct().checkpoint()
@@ -190,7 +219,7 @@ def refresh_star(
     if stored_fact is not None:
         untouched = stored_fact.join(F.broadcast(touched), "_bucket", "left_anti").drop("is_high_cost_outlier")
     all_costs = fact_b.select("cost") if untouched is None else fact_b.select("cost").unionByName(untouched.select("cost"))
-    threshold = cost_threshold(all_costs, method="bracket").first()["threshold"]
+    threshold = cost_threshold(all_costs).first()["threshold"]
     previous = state.read("threshold")
     moved = previous is None or previous.first()["threshold"] != threshold
     flag = (F.col("cost") >= F.lit(threshold)).alias("is_high_cost_outlier")
@@ -205,12 +234,12 @@ def refresh_star(
     doctors = build_dim_doctor(state.star_table("dim_appointment").drop("_bucket")).checkpoint()
     doctors.write.mode("overwrite").parquet(f"{star_uri}/dim_doctor")
 
-    files = reduce(DataFrame.unionByName, [new[t].select("src_file") for t in TABLES]).distinct()
-    files.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "batch_id"
-    ).parquet(state.path("processed"))
-
     _audit(state, history, load_time, batch_id)
+    _overwrite_partitions(state.read(plan, "files"), state.path("processed"), "batch_id")
+    return _row_counts(state)
+
+
+def _row_counts(state: StarState) -> DataFrame:
     counts = [
         state.star_table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in STAR_TABLES
@@ -236,9 +265,10 @@ def _write_empty_buckets(state: StarState, touched: DataFrame, written: DataFram
 def _audit(state: StarState, history: DataFrame | None, run_time: dt.datetime, batch_id: int) -> None:
     """Append the batch's audit row: the run counters over all files received so far."""
     audit_uri = state.path("audit")
-    if not path_exists(state.spark, audit_uri):
-        empty = state.spark.createDataFrame([], "audit_id bigint, created_at timestamp_ntz")
-        seed_audit_log(history if history is not None else empty, audit_uri)
+    if history is not None:
+        seed_audit_log(history, audit_uri)
+    elif not path_exists(state.spark, audit_uri):
+        seed_audit_log(state.spark.createDataFrame([], "audit_id bigint, created_at timestamp_ntz"), audit_uri)
     star = state.star()
     clean = {t: state.clean(t).drop("_bucket") for t in TABLES}
     loaded = Star(
@@ -256,5 +286,8 @@ def _audit(state: StarState, history: DataFrame | None, run_time: dt.datetime, b
         F.sum("rows_extracted").cast("bigint").alias("rows_extracted"),
         F.sum("invalid_records").cast("bigint").alias("invalid_records"),
     )
+    # Keys also repeat across batches: what is neither invalid nor the first row of its key was removed.
+    kept = sum(clean[t].count() for t in TABLES)
+    raw = raw.withColumn("duplicates_removed", F.col("rows_extracted") - F.col("invalid_records") - F.lit(kept))
     metrics = quality.metrics_from_counts(raw, loaded)
     append_audit_log(state.spark, audit_uri, metrics, run_time, run_key=f"batch-{batch_id}")

@@ -48,14 +48,8 @@ def invalid_counts(coerced: dict[str, DataFrame]) -> DataFrame:
 
 
 def typed_counts(coerced: dict[str, DataFrame]) -> DataFrame:
-    """One row: all raw rows and rejected rows, from already typed rows."""
-    parts = [
-        coerced[t].agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("reason").isNotNull()).alias("invalid"))
-        for t in RAW_COLUMNS
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).agg(
-        F.sum("rows").cast("bigint").alias("rows_extracted"), F.sum("invalid").cast("bigint").alias("invalid_records")
-    )
+    """One row: all raw rows, rejected rows and repeated keys, from already typed rows."""
+    return quality.sum_counts([quality.typed_table_counts(coerced[t], t) for t in RAW_COLUMNS])
 
 
 def latest_ingest_time(tables: dict[str, DataFrame]) -> dt.datetime:
@@ -103,7 +97,7 @@ def star_schema_build(
     written = read_silver(spark, f"{base}/silver")
     write_report(invalid_counts(coerced), f"{base}/reports/invalid_records")
     write_report(
-        analytics.business_summary(written["fact_treatment"], written["dim_appointment"], percentile_method="bracket"),
+        analytics.business_summary(written["fact_treatment"], written["dim_appointment"]),
         f"{base}/reports/business_metrics_summary",
     )
     loaded = Star(
@@ -122,10 +116,11 @@ def star_schema_build(
     write_report(metrics_row, f"{base}/reports/etl_metrics")
 
     audit_uri = f"{base}/audit"
-    if not path_exists(spark, audit_uri):
-        if history is None:
-            history = spark.createDataFrame([], "audit_id bigint, created_at timestamp_ntz")
+    # Seeding again replaces the same rows, so a run that stopped while seeding is made good.
+    if history is not None:
         seed_audit_log(history, audit_uri)
+    elif not path_exists(spark, audit_uri):
+        seed_audit_log(spark.createDataFrame([], "audit_id bigint, created_at timestamp_ntz"), audit_uri)
     return append_audit_log(spark, audit_uri, metrics_row, run_time)
 
 

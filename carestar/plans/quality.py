@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.text import fold_label
 from ..schemas import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, RAW_COLUMNS
 from ..sources.raw import missing_columns
-from .cleaning import COERCERS
+from .cleaning import COERCERS, KEYS
 from .star import Star, with_star
 
 
@@ -61,17 +61,30 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def raw_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row: rows_extracted and invalid_records over the three raw tables."""
-    parts = [
-        COERCERS[t](tables[t]).agg(_count().alias("rows"), F.count_if(F.col("reason").isNotNull()).alias("invalid"))
-        for t in RAW_COLUMNS
-    ]
-    return reduce(DataFrame.unionByName, parts).agg(
-        F.sum("rows").cast("bigint").alias("rows_extracted"),
-        F.sum("invalid").cast("bigint").alias("invalid_records"),
+    """One row: rows_extracted, invalid_records and duplicates_removed over the three raw tables."""
+    return sum_counts([typed_table_counts(COERCERS[t](tables[t]), t) for t in RAW_COLUMNS])
+
+
+def typed_table_counts(coerced: DataFrame, table: str) -> DataFrame:
+    """One row of counters for one table of typed rows.
+
+    Valid rows beyond the first of their key are counted from the keys themselves, so the
+    counter laws fail when rows get lost on the way.
+    """
+    valid = F.col("reason").isNull()
+    return coerced.agg(
+        _count().alias("rows_extracted"),
+        F.count_if(~valid).alias("invalid_records"),
+        (F.count_if(valid) - F.count_distinct(F.when(valid, F.col(KEYS[table])))).alias("duplicates_removed"),
     )
 
 
+def sum_counts(parts: list[DataFrame]) -> DataFrame:
+    """The counters of several tables as one row."""
+    names = ("rows_extracted", "invalid_records", "duplicates_removed")
+    return reduce(DataFrame.unionByName, parts).agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
+
+
 def orphan_appointment_rows(star: Star) -> DataFrame:
     """Clean visits whose patient is no clean patient."""
     return star.visits.join(star.patients.select("patient_id"), "patient_id", "left_anti")
@@ -99,7 +112,7 @@ def run_metrics(tables: dict[str, DataFrame], star: Star) -> DataFrame:
 
 
 def metrics_from_counts(raw: DataFrame, star: Star) -> DataFrame:
-    """Run counters from a one-row frame of raw counts (rows_extracted, invalid_records) and a star."""
+    """Run counters from a one-row frame of raw counts and a star."""
     clean = reduce(
         DataFrame.unionByName,
         [f.agg(_count().alias("n")) for f in (star.patients, star.visits, star.treatments)],
@@ -121,7 +134,7 @@ def metrics_from_counts(raw: DataFrame, star: Star) -> DataFrame:
         "rows_transformed",
         "rows_loaded",
         "invalid_records",
-        (F.col("rows_extracted") - F.col("invalid_records") - F.col("rows_transformed")).alias("duplicates_removed"),
+        "duplicates_removed",
         "orphan_appointments",
         "orphan_treatments",
         "cascaded_treatments",

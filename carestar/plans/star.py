@@ -122,9 +122,13 @@ def flag_overlaps(visits: DataFrame) -> DataFrame:
     ).drop("_hour", "_prev_end")
 
 
-def build_dim_appointment(kept_visits: DataFrame, kept_treatments: DataFrame) -> DataFrame:
-    """Kept visits with their treatment rollup (0 when none), month and overlap flag."""
-    rollup = treatment_rollup(kept_treatments)
+def build_dim_appointment(kept_visits: DataFrame, treatments: DataFrame) -> DataFrame:
+    """Kept visits with their treatment rollup (0 when none), month and overlap flag.
+
+    ``treatments`` are all clean treatments: a kept visit keeps all of its own, so they are rolled
+    up before any join, and a visit with very many of them reaches the join as one row.
+    """
+    rollup = treatment_rollup(treatments)
     zeros = {"total_treatment_cost": 0.0, "avg_treatment_cost": 0.0, "treatment_count": 0, "total_treatment_duration": 0.0}
     with_rollup = kept_visits.join(rollup, "appointment_id", "left").fillna(zeros)
     with_month = with_rollup.withColumn("appointment_month", month_key("start_time"))
@@ -160,9 +164,9 @@ def build_dim_doctor(dim_appointment: DataFrame) -> DataFrame:
     )
 
 
-def cost_threshold(treatments: DataFrame, fraction: float = HIGH_COST_FRACTION, method: str = "sort") -> DataFrame:
+def cost_threshold(treatments: DataFrame, fraction: float = HIGH_COST_FRACTION) -> DataFrame:
     """One row, ``threshold``: the exact ``fraction`` percentile of cost, 0 without rows."""
-    p = exact_percentiles(treatments, "cost", [fraction], ["p"], method=method)
+    p = exact_percentiles(treatments, "cost", [fraction], ["p"])
     return p.select(F.coalesce(F.col("p"), F.lit(0.0)).alias("threshold"))
 
 
@@ -213,7 +217,7 @@ class LazyStar:
 
     @cached_property
     def dim_appointment(self) -> DataFrame:
-        return build_dim_appointment(self.kept_visits, self.kept_treatments)
+        return build_dim_appointment(self.kept_visits, self.treatments)
 
     @cached_property
     def dim_patient(self) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from carestar.operators.components import min_label_components
+from carestar.operators.components import connected_components, min_label_components
 from carestar.operators.dedupe import keep_first
 from carestar.operators.percentile import exact_percentiles
 from carestar.operators.sequence import previous_value, running_count, running_max_before
@@ -56,9 +56,10 @@ def test_keep_first_picks_smallest_position(spark):
     assert [(r.k, r.v) for r in got] == [(1, "y"), (2, "z")]
 
 
-@pytest.mark.parametrize("method", ["sort", "bracket"])
+@pytest.mark.parametrize("reuse", ["true", "false"])
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_exact_percentiles_match_numpy(spark, partitions, method):
+def test_exact_percentiles_match_numpy(spark, partitions, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     rng = np.random.default_rng(5)
     values = np.concatenate([rng.lognormal(7, 1, 2000), np.full(500, 1234.5), rng.uniform(0, 10, 300)])
     groups = np.where(np.arange(values.size) % 5 == 0, "hot", np.where(np.arange(values.size) % 2 == 0, "a", "b"))
@@ -66,16 +67,17 @@ def test_exact_percentiles_match_numpy(spark, partitions, method):
     df = spark.createDataFrame(rows, "g string, v double").repartition(partitions)
     qs = [0.0, 0.5, 0.9, 0.99, 1.0]
     names = ["p0", "p50", "p90", "p99", "p100"]
-    got = {r.g: r for r in exact_percentiles(df, "v", qs, names, by=["g"], method=method).collect()}
+    got = {r.g: r for r in exact_percentiles(df, "v", qs, names, by=["g"]).collect()}
     for g in ("hot", "a", "b"):
         vals = values[groups == g]
         assert got[g].n == vals.size
         for q, name in zip(qs, ["p0", "p50", "p90", "p99", "p100"]):
             assert got[g][name] == pytest.approx(float(np.percentile(vals, q * 100)), rel=1e-12)
-    whole = exact_percentiles(df, "v", [0.99], ["p99"], method=method).first()
+    whole = exact_percentiles(df, "v", [0.99], ["p99"]).first()
     assert whole.p99 == pytest.approx(float(np.percentile(values, 99)), rel=1e-12)
-    empty = exact_percentiles(df.where("v < -1"), "v", [0.5], ["p"], method=method).first()
+    empty = exact_percentiles(df.where("v < -1"), "v", [0.5], ["p"]).first()
     assert empty.p is None
+    spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_components_match_union_find(spark):
@@ -106,14 +108,12 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("accuracy", [2, 50, 1_000_000])
-def test_exact_percentiles_do_not_depend_on_bracket_width(spark, accuracy):
-    rng = np.random.default_rng(9)
-    values = np.concatenate([rng.normal(100, 10, 3000), np.full(700, 100.0)])
-    df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    got = exact_percentiles(df, "v", [0.01, 0.5, 0.99], ["a", "b", "c"], accuracy=accuracy, method="bracket").first()
-    for q, name in ((0.01, "a"), (0.5, "b"), (0.99, "c")):
-        assert got[name] == pytest.approx(float(np.percentile(values, q * 100)), rel=1e-12)
+def test_long_chains_of_links_are_one_component(spark):
+    ids = list(range(3000))
+    random.Random(1).shuffle(ids)
+    links = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    got = connected_components(links).agg(F.count("*"), F.max("component")).first()
+    assert tuple(got) == (3000, 0)
 
 
 def test_overlap_chains_match_pairwise_union_find(spark, data_dir):
