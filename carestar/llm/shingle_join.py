@@ -11,9 +11,10 @@ reductions keep the product small.
 2. *Rows.* Documents with equal sets are one row. Pairs that share such a column are dropped if
    their sizes, or histograms of their shingles, rule a link out. Rows that no remaining pair
    joins, directly or through others, are in different clusters and never meet.
-3. *Blocks.* A cluster is cut into blocks of rows, and each pair of blocks is a task of its own that
-   accumulates overlap counts over slices of its columns and drops pairs below the bound that the
-   two sizes give. It returns one row per document, its smallest partner's group, not all pairs.
+3. *Blocks.* A cluster is cut into blocks of rows. The product of a block accumulates overlap counts
+   over slices of its columns and drops pairs below the bound that the two sizes give. It returns
+   one row per document, its smallest partner's group, not all pairs. Pairs of blocks are multiplied
+   only where they may join documents that are not connected yet.
 
 A common shingle, and a group of copies that holds a large share of all documents, are aggregated
 before they are shuffled and spread over block pairs afterwards.
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -45,6 +46,8 @@ PAIRED_ROWS = 64
 BINS = 256
 #: Rows of a block, and columns that one step of a block's product takes.
 BLOCK_ROWS, BLOCK_COLUMNS = 1024, 4096
+#: Documents of a cluster that all its blocks meet first.
+PIVOTS = 8
 
 
 def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,27 +197,68 @@ def linked_groups(rows: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
         group = lower
 
 
-def _block_links(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` found in the block pairs of each cluster."""
+def _multiply(docs: DataFrame, blocks: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``(cluster, a, b)`` among the documents of each block, given as ``doc_id, cluster, upper, lower``."""
 
     def multiply(block: pa.Table) -> pa.Table:
         hasher = ShingleHasher(width)
         ids = block.column("doc_id").to_numpy()
         group, _ = linked_groups([hasher(t) for t in block.column("text").to_pylist()], percent)
         moved = group != np.arange(len(ids))
-        return pa.table({"a": ids[moved], "b": ids[group[moved]]})
+        return pa.table({"cluster": block.column("cluster").filter(pa.array(moved)), "a": ids[moved], "b": ids[group[moved]]})
 
-    size = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    # A fixed number of partitions: small blocks would be put together by size, but their work is not small.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select("doc_id", "text").join(blocks, "doc_id").repartition(tasks, "cluster", "upper", "lower")
+    links = texts.groupBy("cluster", "upper", "lower").applyInArrow(multiply, "cluster long, a long, b long")
+    return materialize(links, "links")
+
+
+def _n_blocks(rows: Column) -> Column:
+    return F.ceil(rows / BLOCK_ROWS)
+
+
+def _block_links(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar documents of each cluster, given as ``doc_id, cluster``.
+
+    First every block is multiplied with itself and with a few pivots that all blocks of its cluster
+    share. This joins most of a large group of near copies. Documents that are joined already need no
+    more links among themselves, so only the rows outside the largest group of a cluster meet all others.
+    """
+    pivots = [F.min(F.struct(F.xxhash64(F.lit(seed), "doc_id"), "doc_id"))["doc_id"] for seed in range(PIVOTS)]
+    size = rows.groupBy("cluster").agg(_n_blocks(F.count("*")).alias("blocks"), F.array(*pivots).alias("pivots"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    spread = members.join(size, "cluster").withColumn("own", own).withColumn("other", other)
-    blocks = spread.select(
-        "doc_id", "text", "cluster", F.least("own", "other").alias("upper"), F.greatest("own", "other").alias("lower")
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    block = F.explode(F.when(F.array_contains("pivots", F.col("doc_id")), everywhere).otherwise(F.array(own)))
+    sized = materialize(rows.join(size, "cluster"), "clusters")
+    alone = sized.select("doc_id", "cluster", block.alias("upper")).withColumn("lower", F.col("upper"))
+    links = _multiply(docs, alone, width, percent)
+
+    several = sized.where("blocks > 1").select("doc_id", "cluster")
+    if several.isEmpty():
+        return links.select("a", "b")
+    within = links.join(several.select("cluster").distinct(), "cluster", "left_semi")
+    joined = connected_components(within.select("a", "b")).select(F.col("node").alias("doc_id"), "component")
+    grouped = several.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    counts = grouped.groupBy("cluster", "component").count().groupBy("cluster")
+    largest = counts.agg(
+        F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("total")
+    ).select(
+        "cluster",
+        F.col("largest.component").alias("main"),
+        _n_blocks(F.col("largest.count")).alias("main_blocks"),
+        _n_blocks(F.col("total") - F.col("largest.count")).alias("rest_blocks"),
     )
-    # A fixed number of partitions: small blocks would be put together by size, but their work is not small.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = blocks.repartition(tasks, "cluster", "upper", "lower")
-    return blocks.groupBy("cluster", "upper", "lower").applyInArrow(multiply, "a long, b long")
+    # Blocks of the rest come first; those of the largest group follow and do not meet each other.
+    is_main = F.col("component") == F.col("main")
+    own = F.when(is_main, F.col("rest_blocks") + F.pmod(F.xxhash64("doc_id"), "main_blocks")).otherwise(
+        F.pmod(F.xxhash64("doc_id"), F.greatest("rest_blocks", F.lit(1)))
+    )
+    others = F.when(is_main, F.col("rest_blocks")).otherwise(F.col("rest_blocks") + F.col("main_blocks"))
+    met = grouped.join(largest.where("rest_blocks > 0"), "cluster").withColumn("own", own)
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1))).where("own != other")
+    pairs = met.select("doc_id", "cluster", F.least("own", "other").alias("upper"), F.greatest("own", "other").alias("lower"))
+    return links.union(_multiply(docs, pairs, width, percent)).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -237,8 +281,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     )
     # Copies of a set stand behind its first document, which alone takes part in the product.
     rows = clusters.join(copies, "doc_id", "left_anti")
-    members = docs.select("doc_id", "text").join(rows, "doc_id")
-    links = _block_links(members, width, percent).union(copies.select("doc_id", "first"))
+    links = _block_links(docs, rows, width, percent).union(copies.select("doc_id", "first"))
     groups = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     return described.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
