@@ -164,6 +164,12 @@ def signup_cohorts(spark: SparkSession, source: str) -> DataFrame:
     return analytics.signup_cohorts(s.dim_patient, s.dim_appointment, s.fact_treatment)
 
 
+def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """Share of each birth-month cohort with visits in two or more months."""
+    s = _star(spark, source)
+    return analytics.cohort_retention(s.dim_patient, s.dim_appointment)
+
+
 def business_summary(spark: SparkSession, source: str) -> DataFrame:
     """One-row statistics of the star."""
     s = _star(spark, source)

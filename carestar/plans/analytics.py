@@ -151,6 +151,20 @@ def signup_cohorts(dim_patient: DataFrame, dim_appointment: DataFrame, fact: Dat
     ).orderBy("signup_month")
 
 
+def cohort_retention(dim_patient: DataFrame, dim_appointment: DataFrame) -> DataFrame:
+    """Per birth-month cohort: all patients, and those with visits in two or more calendar months."""
+    months = dim_appointment.groupBy("patient_id").agg(
+        (F.min("appointment_month") != F.max("appointment_month")).alias("returned")
+    )
+    return (
+        dim_patient.select("patient_id", "signup_month")
+        .join(months, "patient_id", "left")
+        .groupBy("signup_month")
+        .agg(F.count("*").alias("patient_count"), F.count_if("returned").alias("retained_patients"))
+        .withColumn("retention_share", F.col("retained_patients").cast("double") / F.col("patient_count"))
+    )
+
+
 def business_summary(fact: DataFrame, dim_appointment: DataFrame) -> DataFrame:
     """Mean cost, median visit minutes, population spread of treatment minutes, p99 cost; 0 on empty input."""
     moments = fact.agg(
@@ -341,6 +355,13 @@ SIGNUP_COHORTS_SQL = with_star(
 FROM dim_patient p LEFT JOIN dim_appointment a USING (patient_id) LEFT JOIN fact_treatment f USING (appointment_id)
 GROUP BY ALL ORDER BY 1"""
 )
+COHORT_RETENTION_SQL = with_star(
+    """SELECT signup_month, count(*) AS patient_count, count(*) FILTER (months > 1) AS retained_patients,
+       CAST(count(*) FILTER (months > 1) AS DOUBLE) / count(*) AS retention_share
+FROM (SELECT p.patient_id, p.signup_month, count(DISTINCT a.appointment_month) AS months
+      FROM dim_patient p LEFT JOIN dim_appointment a USING (patient_id) GROUP BY ALL)
+GROUP BY signup_month"""
+)
 BUSINESS_SUMMARY_SQL = with_star(
     """SELECT coalesce((SELECT avg(cost) FROM fact_treatment), 0.0) AS average_treatment_cost,
        coalesce((SELECT quantile_cont(visit_duration_minutes, 0.5) FROM dim_appointment), 0.0) AS median_visit_duration,

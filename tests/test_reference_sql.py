@@ -36,6 +36,7 @@ CASES = {
     "treatments_per_doctor": analytics.TREATMENTS_PER_DOCTOR_SQL,
     "treatment_cost_outliers": analytics.TREATMENT_COST_OUTLIERS_SQL,
     "signup_cohorts": analytics.SIGNUP_COHORTS_SQL,
+    "cohort_retention": analytics.COHORT_RETENTION_SQL,
     "business_summary": analytics.BUSINESS_SUMMARY_SQL,
     "visits_without_treatments": analytics.VISITS_WITHOUT_TREATMENTS_SQL,
     "patients_without_visits": analytics.PATIENTS_WITHOUT_VISITS_SQL,
