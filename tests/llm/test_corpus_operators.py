@@ -87,6 +87,16 @@ def test_similar_documents_match_all_pairs(docs, rows, monkeypatch, block_rows,
     assert Counter(map(tuple, got)) == Counter((i, len(sets[i]), group[i]) for i, *_ in rows)
 
 
+def test_a_chain_of_similar_documents_stays_whole_across_blocks(spark, monkeypatch):
+    """Each document is similar to its neighbours only, so most links lie between blocks."""
+    monkeypatch.setattr(shingle_join, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(shingle_join, "PIVOTS", 1)
+    ids = random.Random(2).sample(range(60), 60)
+    chain = [(i, " ".join(f"w{n}" for n in range(2 * at, 2 * at + 60))) for at, i in enumerate(ids)]
+    got = shingle_join.similar_documents(spark.createDataFrame(chain, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(i, 56, 0) for i in range(60)]
+
+
 def test_token_counts_and_ids_equal_the_library(docs, rows, tokenizer_path, spark):
     library = Tokenizer.from_file(tokenizer_path)
     ids = [(i, t or "", library.encode(t or "", add_special_tokens=False).ids) for i, t, *_ in rows]
