@@ -3,7 +3,8 @@
 ``connected_components`` works on an edge list. Each round first hangs every
 node's larger neighbours under its smallest neighbour, then does the same for
 its smaller neighbours, so a path halves instead of moving one label one step.
-It stops when the edges form stars around the smallest node of each component.
+It stops as soon as the edges form stars around the smallest node of each component, which
+one aggregation over the nodes tells.
 Both steps are a partially aggregated minimum and a join, so a node with very
 many neighbours is never gathered in one task. Every round is written to the
 shared work folder, which keeps the lineage short and survives lost executors.
@@ -42,6 +43,13 @@ def _hang_under_smallest(edges: DataFrame, keep_larger: bool) -> DataFrame:
     return moved.where(F.col("a") != F.col("b")).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node of ``links``, which point from ``a`` to a smaller ``b``, is the centre of a star or linked once."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("out")).union(links.select("b", F.lit(0)))
+    roles = ends.groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    return roles.where((F.col("out") > 1) | ((F.col("out") == 1) & (F.col("least") == 0))).isEmpty()
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Return ``(node, component)`` for every node that ``edges`` link to another one.
 
@@ -51,16 +59,11 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     links = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where(F.col("a") != F.col("b"))
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    seen = None
-    while True:
+    while not _are_stars(links):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _hang_under_smallest(both, keep_larger=True)
         down = larger.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         links = materialize(_hang_under_smallest(down, keep_larger=False), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            break
-        seen = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", F.col("b").alias("component")).distinct()
     )
