@@ -8,9 +8,9 @@ reductions keep the product small.
    first ``m - ceil(t*m) + 1`` and ``n - ceil(t*n) + 1`` shingles, whatever the common order. Only
    those columns look for partners. Shingles found often in a sample of the documents come last in
    that order; a poor sample costs time, never a link.
-2. *Rows.* Documents with equal sets are one row. Pairs that share such a column are dropped if
-   their sizes, or histograms of their shingles, rule a link out. Rows that no remaining pair
-   joins, directly or through others, are in different clusters and never meet.
+2. *Rows.* Documents with equal sets are one row. Columns with few rows give pairs of rows; those
+   that sizes or histograms of shingles rule out are dropped, and only the others get an entry of
+   the product. Columns with many rows join them in clusters, outside of which their rows never meet.
 3. *Blocks.* A cluster is cut into blocks of rows. The product of a block accumulates overlap counts
    over slices of its columns and drops pairs below the bound that the two sizes give. It returns
    one row per document, its smallest partner's group, not all pairs. Pairs of blocks are multiplied
@@ -137,30 +137,69 @@ def _may_link(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame
     return pairs.join(bins, "doc_id").join(others, "first").mapInArrow(bounded, "doc_id long, first long")
 
 
-def _meetings(described: DataFrame, percent: int) -> DataFrame:
-    """Links ``(doc_id, first)`` that join all documents which share a partner-seeking column and may be similar.
-
-    Short columns give their pairs, which sizes and histograms thin out. In a long column every
-    document is joined with the first one instead.
-    """
+def _columns(described: DataFrame) -> DataFrame:
+    """The rare partner-seeking columns that two or more documents share: ``doc_id, n, shingle, held, first``."""
     column = Window.partitionBy("shingle")
-    shared = materialize(
+    return materialize(
         described.select("doc_id", F.col("n_shingles").alias("n"), F.explode("rare").alias("shingle"))
         .withColumns({"held": F.count("*").over(column), "first": F.min("doc_id").over(column)})
         .where("held > 1"),
         "columns",
     )
-    short = shared.where(F.col("held") <= PAIRED_ROWS).select("shingle", "doc_id", "n")
-    lower = short.select("shingle", F.col("doc_id").alias("first"), F.col("n").alias("first_n"))
-    similar_size = F.least("n", "first_n") * 100 >= F.greatest("n", "first_n") * percent
-    pairs = short.join(lower, "shingle").where((F.col("doc_id") > F.col("first")) & similar_size)
-    pairs = _may_link(pairs.select("doc_id", "first").distinct(), described, percent)
-    long = shared.where((F.col("held") > PAIRED_ROWS) & (F.col("doc_id") > F.col("first"))).select("doc_id", "first")
+
+
+def _clusters(described: DataFrame, columns: DataFrame) -> DataFrame:
+    """``doc_id, cluster`` of documents in columns with many rows; those that share such a column are in one cluster."""
+    long = columns.where((F.col("held") > PAIRED_ROWS) & (F.col("doc_id") > F.col("first"))).select("doc_id", "first")
     # Common shingles may be in any share of the documents: aggregated first, then joined back.
     often = described.select("doc_id", F.explode("often").alias("shingle"))
     first = often.groupBy("shingle").agg(F.min("doc_id").alias("first"))
     often = often.join(first, "shingle").select("doc_id", "first").where("doc_id > first")
-    return pairs.union(long).union(often).distinct()
+    found = connected_components(long.union(often), "doc_id", "first")
+    return found.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+
+
+def _pairs(described: DataFrame, columns: DataFrame, clusters: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(doc_id, first)`` that share a column with few rows, may be similar and are not in one cluster.
+
+    Copies are left out: the first document of their set has the same columns.
+    """
+    short = columns.where(F.col("held") <= PAIRED_ROWS).select("shingle", "doc_id", "n")
+    lower = short.select("shingle", F.col("doc_id").alias("first"), F.col("n").alias("first_n"))
+    similar_size = F.least("n", "first_n") * 100 >= F.greatest("n", "first_n") * percent
+    pairs = short.join(lower, "shingle").where((F.col("doc_id") > F.col("first")) & similar_size)
+    known = clusters.withColumn("copy", F.lit(False)).union(copies.select("doc_id", F.lit(None), F.lit(True)))
+    known = known.groupBy("doc_id").agg(F.max("cluster").alias("cluster"), F.max("copy").alias("copy"))
+    pairs = (
+        pairs.select("doc_id", "first")
+        .distinct()
+        .join(known, "doc_id", "left")
+        .join(known.toDF("first", "first_cluster", "first_copy"), "first", "left")
+        .where(~F.coalesce("copy", F.lit(False)) & ~F.coalesce("first_copy", F.lit(False)))
+        .where(F.coalesce(F.col("cluster") != F.col("first_cluster"), F.lit(True)))
+    )
+    return materialize(_may_link(pairs.select("doc_id", "first"), described, percent), "pairs")
+
+
+def _pair_links(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``(a, b)``: those of ``pairs`` whose entry in the product reaches the bound of their sizes."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = ShingleHasher(width)
+        held, row = None, None
+        for batch in batches:
+            keep = []
+            for first_text, text in zip(batch.column("first_text"), batch.column("text")):
+                # Pairs with the same first document mostly follow each other.
+                if held is None or first_text != held:
+                    held, row = first_text, hasher(first_text.as_py())
+                other = hasher(text.as_py())
+                shared = len(np.intersect1d(row, other, assume_unique=True))
+                keep.append(shared > 0 and 100 * shared >= percent * (len(row) + len(other) - shared))
+            yield pa.record_batch([batch.column("doc_id"), batch.column("first")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    firsts = texts.select(F.col("doc_id").alias("first"), F.col("text").alias("first_text"))
+    return pairs.join(texts, "doc_id").join(firsts, "first").mapInArrow(multiply, "a long, b long")
 
 
 def shared_counts(rows: list[np.ndarray]) -> np.ndarray:
@@ -276,12 +315,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     sets = named.where("n_shingles > 0").select("doc_id", "digest")
     first_of_set = sets.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = materialize(sets.join(first_of_set, "digest").where("doc_id > first").select("doc_id", "first"), "copies")
-    clusters = connected_components(_meetings(named, percent), "doc_id", "first").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("cluster")
-    )
+    columns = _columns(named)
+    clusters = _clusters(named, columns)
+    pairs = _pairs(named, columns, clusters, copies, percent)
     # Copies of a set stand behind its first document, which alone takes part in the product.
     rows = clusters.join(copies, "doc_id", "left_anti")
-    links = _block_links(docs, rows, width, percent).union(copies.select("doc_id", "first"))
+    involved = rows.select("doc_id").union(pairs.select("doc_id")).union(pairs.select("first")).distinct()
+    texts = materialize(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), "texts")
+    links = _block_links(texts, rows, width, percent).union(_pair_links(texts, pairs, width, percent))
+    links = links.union(copies.select("doc_id", "first"))
     groups = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     return described.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
