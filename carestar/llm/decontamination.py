@@ -1,16 +1,18 @@
 """Find passages of benchmark items in documents, also where they were edited.
 
-Runs of three words are looked up in an index of the benchmark. From each stretch of an item, the run
-that the corpus has least often serves as a seed, so every copied stretch of ten words holds one
-and common phrases start few comparisons. Around the seeds of an item, the passage of the document
-is aligned with it word by word (Smith-Waterman), which scores copies with words changed, left out
-or put in.
+A passage of a document is compared with an item word by word (Smith-Waterman), which scores copies
+with words changed, left out or put in. Only places that can reach the needed score are compared.
+Where an alignment goes from one common word to the next with at most one edit between them, item and
+document share a pair of words at most two apart. An alignment with the needed score has many such
+pairs within a bounded stretch, however its edits are spread. So an item's most common pairs need no
+look-up, and a place with too few of the others holds no leak.
 
 The benchmark is taken in parts of bounded size, each of which meets all documents.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -23,9 +25,12 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from ..sources.raw import read_table
 
-GRAM = 3
-#: Of so many neighbouring runs of an item, the rarest is a seed.
-STRETCH = 8
+#: Items with fewer words are not looked for.
+LEAST_WORDS = 3
+#: Pairs of an item that a place must share to be compared. More of them start fewer comparisons, but
+#: leave fewer common pairs out of the look-up; the leaks found are the same.
+SHARED_PAIRS = 4
+#: Each edit costs 1 and each common word gives 2; the bounds of ``BenchmarkIndex`` rest on that.
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Characters of benchmark text that one pass over the documents compares.
 PART_CHARACTERS = 64 << 20
@@ -61,92 +66,97 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 class BenchmarkIndex:
-    """Word runs of the items, and the ones that are seeds."""
+    """Word pairs of the items, by which places that may hold a leak are found.
 
-    def __init__(self, items: list[tuple[int, str | None]]):
+    An alignment of ``m`` common words with ``e`` edits scores ``2 * m - e``. If it scores ``needed``, at
+    least ``needed / 2 - 1`` of its common words are followed by the next with at most one edit between,
+    and it takes up at most ``m + e <= 3 * m - needed`` words of the document.
+    """
+
+    def __init__(self, items: list[tuple[int, str | None]], share: float):
         texts = [(i, words_of(t)) for i, t in items]
         self.numbers = {w: n for n, w in enumerate(sorted({w for _, words in texts for w in words}))}
-        self.items = [(i, np.array([self.numbers[w] for w in words], np.int64)) for i, words in texts if len(words) >= GRAM]
-        self.runs = np.unique(np.concatenate([*(self.runs_of(words) for _, words in self.items), np.empty(0, np.int64)]))
-        self.seeds: dict[int, list[tuple[int, int]]] = {}
-
-    def runs_of(self, words: np.ndarray) -> np.ndarray:
-        """One number per run of ``GRAM`` words, -1 where a word is in no item."""
-        size = len(self.numbers) + 1
-        parts = [words[i : len(words) - GRAM + 1 + i] for i in range(GRAM)]
-        code = reduce(lambda a, b: (a * size + b) % ((1 << 61) - 1) if size > 2_000_000 else a * size + b, parts)
-        return np.where(reduce(np.minimum, parts) < 0, -1, code)
-
-    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A text's words as numbers, -1 for those in no item; where its indexed runs start; which they are."""
-        found = words_of(text)
-        words = np.fromiter((self.numbers.get(w, -1) for w in found), np.int64, len(found))
-        if len(words) < GRAM or not len(self.runs):
-            return words, np.empty(0, np.int64), np.empty(0, np.int64)
-        runs = self.runs_of(words)
-        at = np.flatnonzero(runs >= 0)
-        place = np.minimum(np.searchsorted(self.runs, runs[at]), len(self.runs) - 1)
-        known = self.runs[place] == runs[at]
-        return words, at[known], place[known]
-
-    def choose_seeds(self, frequency: np.ndarray) -> None:
-        """Take the rarest run of every ``STRETCH`` neighbours of an item, given how often the corpus has each."""
+        self.items = [(i, np.array([self.numbers[w] for w in words], np.int64)) for i, words in texts if len(words) >= LEAST_WORDS]
+        self.needed = [needed_score(len(words), share) for _, words in self.items]
+        self.spans = np.array([int(3 * len(words) - needed) for (_, words), needed in zip(self.items, self.needed)], np.int64)
+        close = [max(1, math.ceil(needed / 2 - 1)) for needed in self.needed]
+        self.shared = np.minimum(np.array(close, np.int64), SHARED_PAIRS)
+
+        times = np.bincount(np.concatenate([np.empty(0, np.int64), *(words for _, words in self.items)]), minlength=len(self.numbers))
+        entries = [np.empty((0, 2), np.int64)]
         for number, (_, words) in enumerate(self.items):
-            places = np.searchsorted(self.runs, self.runs_of(words))
-            for start in range(max(1, len(places) - STRETCH + 1)):
-                at = start + int(frequency[places[start : start + STRETCH]].argmin())
-                known = self.seeds.setdefault(int(places[at]), [])
-                if (number, at) not in known:
-                    known.append((number, at))
-
-    def leaks(self, text: str | None, share: float) -> Iterator[tuple[int, float, int, int]]:
+            common = times[words[:-1]] * np.maximum(times[words[1:]], np.append(times[words[2:]], 0))
+            looked_up = np.argsort(common, kind="stable")[: len(common) - (close[number] - self.shared[number])]
+            for step in (1, 2):
+                first = looked_up[looked_up + step < len(words)]
+                pairs = self._pairs(words[first], words[first + step])
+                entries.append(np.stack([pairs, np.full(len(pairs), number)], axis=1))
+        found = np.unique(np.concatenate(entries), axis=0)
+        self.pairs, self.first = np.unique(found[:, 0], return_index=True)
+        self.first, self.owners = np.append(self.first, len(found)), found[:, 1]
+
+    def _pairs(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return one * len(self.numbers) + other
+
+    def _places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items and the places in ``words`` where a pair of theirs starts, by item, then place."""
+        keys = [np.empty(0, np.int64)]
+        for step in (1, 2):
+            at = np.flatnonzero((words[:-step] >= 0) & (words[step:] >= 0))
+            pairs = self._pairs(words[at], words[at + step])
+            pair = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            known = self.pairs[pair] == pairs
+            at, pair = at[known], pair[known]
+            owners = self.first[pair + 1] - self.first[pair]
+            entry = np.arange(owners.sum()) + np.repeat(self.first[pair] - np.cumsum(owners) + owners, owners)
+            keys.append(self.owners[entry] * len(words) + np.repeat(at, owners))
+        return np.divmod(np.unique(np.concatenate(keys)), max(len(words), 1))
+
+    def windows(self, words: np.ndarray) -> dict[int, list[tuple[int, int]]]:
+        """For each item, the stretches of ``words`` outside which no alignment reaches the needed score."""
+        found: dict[int, list[tuple[int, int]]] = {}
+        if not len(self.pairs):
+            return found
+        items, places = self._places(words)
+        last = np.arange(len(items)) + self.shared[items] - 1
+        inside = np.flatnonzero(last < len(items))
+        last = last[inside]
+        spans = self.spans[items[inside]]
+        enough = (items[last] == items[inside]) & (places[last] - places[inside] < spans)
+        lows, highs = np.maximum(places[last] - spans, 0)[enough], (places[inside] + spans + 1)[enough]
+        for number, low, high in zip(items[inside][enough].tolist(), lows.tolist(), highs.tolist()):
+            own = found.setdefault(number, [])
+            if own and low <= own[-1][1]:
+                own[-1] = (own[-1][0], max(high, own[-1][1]))
+            else:
+                own.append((low, high))
+        return found
+
+    def leaks(self, text: str | None) -> Iterator[tuple[int, float, int, int]]:
         """``(item_id, score, start, end)`` of items found in ``text``, places in words; the score is 1 for an exact copy."""
-        words, starts, runs = self.read(text)
-        windows: dict[int, list[tuple[int, int]]] = {}
-        for start, run in zip(starts.tolist(), runs.tolist()):
-            for number, at in self.seeds.get(run, ()):
-                size = len(self.items[number][1])
-                low, high = max(0, start - at - size // 4 - 5), start - at + size + size // 4 + 5
-                own = windows.setdefault(number, [])
-                if own and low <= own[-1][1]:
-                    own[-1] = (own[-1][0], max(high, own[-1][1]))
-                else:
-                    own.append((low, high))
-        for number, own in windows.items():
+        found = words_of(text)
+        words = np.fromiter((self.numbers.get(w, -1) for w in found), np.int64, len(found))
+        for number, own in self.windows(words).items():
             item_id, item = self.items[number]
-            needed, best = needed_score(len(item), share), (0, 0, 0)
+            best = (0, 0, 0)
             for low, high in own:
                 passage = words[low:high]
                 # No alignment scores more than all words that the two have in common.
-                if MATCH * min(np.isin(passage, item).sum(), np.isin(item, passage).sum()) >= needed:
+                if MATCH * min(np.isin(passage, item).sum(), np.isin(item, passage).sum()) >= self.needed[number]:
                     score, end = align(item, passage)
                     best = max(best, (score, low, low + end))
-            if best[0] >= needed:
-                yield item_id, best[0] / (MATCH * len(item)), best[1], best[2]
+            score, low, end = best
+            if score >= self.needed[number]:
+                # Read backwards from its end, the same alignment ends at its start.
+                yield item_id, score / (MATCH * len(item)), end - align(item[::-1], words[low:end][::-1])[1], end
 
 
 def _leaks_of_part(docs: DataFrame, items: list[tuple[int, str | None]], share: float) -> DataFrame:
-    context, index = docs.sparkSession.sparkContext, BenchmarkIndex(items)
-    unseeded = context.broadcast(index)
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = unseeded.value
-        total = np.zeros(len(known.runs), np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                np.add.at(total, known.read(text.as_py())[2], 1)
-        seen = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(seen), pa.array(total[seen])], ["run", "times"])
-
-    counts = docs.select("text").mapInArrow(counted, "run long, times long").groupBy("run").agg(F.sum("times").alias("times")).toArrow()
-    frequency = np.zeros(len(index.runs), np.int64)
-    frequency[counts.column("run").to_numpy()] = counts.column("times").to_numpy()
-    index.choose_seeds(frequency)
-    seeded = context.broadcast(index)
+    index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items, share))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(d, *leak) for d, t in zip(batch.column(0).to_pylist(), batch.column(1)) for leak in seeded.value.leaks(t.as_py(), share)]
+            rows = [(d, *leak) for d, t in zip(batch.column(0).to_pylist(), batch.column(1)) for leak in index.value.leaks(t.as_py())]
             columns = zip(*rows) if rows else [[]] * 5
             types = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "item_id", "score", "start_word", "end_word"])

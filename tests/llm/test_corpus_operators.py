@@ -200,6 +200,34 @@ def test_leaks_are_found_through_edits(spark):
         assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 0), (2, 1)]
 
 
+def test_leaks_are_found_where_edits_are_spread(spark):
+    short, long = [f"s{i}" for i in range(18)], [f"l{i}" for i in range(50)]
+    edited = [" ".join("other" if i % 10 == 9 else w for i, w in enumerate(words)) for words in (short, long)]
+    texts = [(1, f"before it {edited[0]} after"), (2, edited[1]), (3, " ".join(short))]
+    made = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(short)), (2, " ".join(long))], "item_id long, text string")
+    got = decontamination.benchmark_leaks(*made).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 33 / 36, 2, 20), (2, 2, 0.86, 0, 49), (3, 1, 1.0, 0, 18)]
+
+
+def test_leaks_equal_alignment_with_whole_documents():
+    rng = random.Random(5)
+    words = [f"w{int(rng.paretovariate(0.6)) % 300}" for _ in range(5000)]
+    items = [(i, " ".join(rng.choices(words, k=rng.choice([3, 8, 12, 18, 24, 40, 60, 120])))) for i in range(40)]
+    index, leaked = decontamination.BenchmarkIndex(items, 0.5), 0
+    for _ in range(150):
+        copy, rate = [], rng.random() * 0.6
+        for word in rng.choice(items)[1].split():
+            edit = rng.choice(["change", "drop", "add"]) if rng.random() < rate else None
+            copy += {"change": ["new"], "drop": [], "add": [word, rng.choice(words)], None: [word]}[edit]
+        text = rng.choices(words, k=60) + copy + rng.choices(words, k=60)
+        numbers = np.array([index.numbers.get(w, -1) for w in text])
+        scores = {i: decontamination.align(item, numbers)[0] for i, item in index.items}
+        want = {i: scores[i] / (2 * len(item)) for (i, item), needed in zip(index.items, index.needed) if scores[i] >= needed}
+        assert {i: score for i, score, *_ in index.leaks(" ".join(text))} == want
+        leaked += len(want)
+    assert leaked > 50
+
+
 def test_rules_count_repeats_like_all_windows():
     rng = random.Random(1)
     for _ in range(300):
