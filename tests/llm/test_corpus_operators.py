@@ -168,6 +168,15 @@ def test_account_numbers_need_their_checksum(spark):
     assert [r.spans for r in sorted(found)] == ["iban:5:32", "", "national_id:7:18", ""]
 
 
+def test_account_numbers_end_where_their_country_ends_them(spark):
+    """The account numbers are published examples, the texts are made up."""
+    number, french = "DE89 3704 0044 0532 0130 00", "FR14 2004 1010 0505 0001 3M02 606"
+    after = ["", " Please pay", " BIC COBADEFF", " 2024", f" {french}", "X"]
+    texts = [(i, f"To {number}{a}") for i, a in enumerate(after)]
+    found = personal_data.personal_data(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r.iban] for r in found] == [[(3, 30)]] * 4 + [[(3, 30), (31, 64)], []]
+
+
 def test_mixture_reaches_its_targets(docs, rows):
     got = mixing.mixture(docs).collect()
     size, taken, target = defaultdict(int), defaultdict(int), {}
