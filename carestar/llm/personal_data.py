@@ -1,7 +1,8 @@
 """Find personal data in texts with Spark's own functions.
 
 Patterns propose spans. Checksums and number ranges confirm them: Luhn for payment cards, the
-remainder by 97 for international bank account numbers. Words just before a span raise its score.
+remainder by 97 for international bank account numbers. Words near a span raise its score, and that of
+all spans in the same list or table.
 E-mail and IP addresses, cards and phone numbers that pass their check are always reported; the
 further kinds need a score of ``MIN_SCORE``.
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from ..sources.raw import read_table
 
 MIN_SCORE = 0.5
-#: Characters before a span in which context words count.
+#: Characters before and after a span in which context words count. Spans no further apart form a list and share them.
 CONTEXT = 40
 #: Matches that are placed together.
 SLICE = 256
@@ -135,19 +136,20 @@ SCORED_KINDS = (
 )
 
 
-def _spans(text: Column, kind: Kind) -> Column:
-    """Array of ``(start, end)`` of the confirmed matches, in code points."""
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+def _placed(text: Column, pattern: str) -> Column:
+    """Array of the matches with ``start`` and ``end``, in code points, and the text right ``before`` and ``after`` them."""
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # The text between matches gives their places, as running totals. They are worked out in slices,
     # as each step of an aggregate copies what it has gathered.
-    between = F.split(text, kind.pattern, -1)
+    between = F.split(text, pattern, -1)
     proposed = F.arrays_zip(matches.alias("match"), between.alias("gap"))
-    row = "struct<start:int,end:int,match:string,gap:string>"
+    row = "struct<start:int,end:int,match:string,before:string,lead:string>"
 
     def place(acc: Column, m: Column) -> Column:
         begin = acc["at"] + F.length(m["gap"])
         end = begin + F.coalesce(F.length(m["match"]), F.lit(0))
-        found = F.struct(begin.alias("start"), end.alias("end"), m["match"].alias("match"), F.right(m["gap"], F.lit(CONTEXT)).alias("gap"))
+        before, lead = F.right(m["gap"], F.lit(CONTEXT)), F.left(m["gap"], F.lit(CONTEXT))
+        found = F.struct(begin.alias("start"), end.alias("end"), m["match"].alias("match"), before.alias("before"), lead.alias("lead"))
         return F.struct(end.alias("at"), F.concat(acc["found"], F.array(found)).alias("found"))
 
     def place_slice(acc: Column, part: Column) -> Column:
@@ -161,19 +163,35 @@ def _spans(text: Column, kind: Kind) -> Column:
         start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{row}>>").alias("found"))
         return F.flatten(F.aggregate(slices, start, place_slice, lambda acc: acc["found"]))
 
-    # An array of one element holds the matches, so that they are not looked for again in every slice.
-    placed = F.flatten(F.transform(F.array(proposed), place_all))
+    def with_after(placed: Column) -> Column:
+        # The last row has no match, only the text after the last one.
+        return F.transform(
+            F.slice(placed, F.lit(1), F.size(placed) - 1),
+            lambda m, i: F.struct(m["start"], m["end"], m["match"], m["before"], F.get(placed, i + 1)["lead"].alias("after")),
+        )
+
+    # Arrays of one element hold the matches, so that they are not looked for again in every slice or row.
+    return F.flatten(F.transform(F.transform(F.array(proposed), place_all), with_after))
 
-    def confirmed(m: Column) -> Column:
-        fits = m["match"].isNotNull()
-        if kind.check:
-            fits = fits & kind.check(m["match"])
-        if kind.context:
-            near = F.lower(m["gap"]).rlike(rf"\b({kind.context})\b")
-            fits = fits & (F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0) >= MIN_SCORE)
-        return fits
 
-    spans = F.transform(F.filter(placed, confirmed), lambda m: F.struct(m["start"], m["end"]))
+def _spans(text: Column, kind: Kind) -> Column:
+    """Array of ``(start, end)`` of the confirmed matches, in code points."""
+
+    def confirmed(source: Column, offset: Column) -> Column:
+        placed = _placed(source, kind.pattern)
+        if kind.check:
+            placed = F.filter(placed, lambda m: kind.check(m["match"]))
+        return F.transform(placed, lambda m: F.struct((offset + m["start"]).alias("start"), (offset + m["end"]).alias("end")))
+
+    def has_context(m: Column) -> Column:
+        near = F.lower(F.concat(m["before"], m["match"], m["after"])).rlike(rf"\b({kind.context})\b")
+        return F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0) >= MIN_SCORE
+
+    if kind.score < MIN_SCORE:
+        lists = _placed(text, rf"{kind.pattern}(?:[\s\S]{{0,{CONTEXT}}}?{kind.pattern})*+")
+        spans = F.flatten(F.transform(F.filter(lists, has_context), lambda m: confirmed(m["match"], m["start"])))
+    else:
+        spans = confirmed(text, F.lit(0))
     none = F.array().cast("array<struct<start:int,end:int>>")
     return F.when(text.rlike(kind.hint), spans).otherwise(none)
 

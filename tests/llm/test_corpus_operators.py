@@ -177,6 +177,17 @@ def test_account_numbers_end_where_their_country_ends_them(spark):
     assert [[tuple(s) for s in r.iban] for r in found] == [[(3, 30)]] * 4 + [[(3, 30), (31, 64)], []]
 
 
+def test_national_ids_share_the_context_of_their_list(spark):
+    """All numbers and names are made up."""
+    far = " and so on" * 9
+    table = "name, ssn\n" + "".join(f"Person {i}, 123-45-{i}\n" for i in range(1000, 9000))
+    texts = ["SSN 123-45-6789, 234-56-7890", "é 123-45-6789 (SSN)", "123-45-6789; 234-56-7890 (SSN)", f"ssn 123-45-6789{far} 234-56-7890", "part 123-45-6789, 234-56-7890", table]
+    found = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    got = [[t[a:b] for a, b in r.national_id] for t, r in zip(texts, found)]
+    both = ["123-45-6789", "234-56-7890"]
+    assert got == [both, both[:1], both, both[:1], [], [f"123-45-{i}" for i in range(1000, 9000)]]
+
+
 def test_mixture_reaches_its_targets(docs, rows):
     got = mixing.mixture(docs).collect()
     size, taken, target = defaultdict(int), defaultdict(int), {}
