@@ -3,7 +3,7 @@
 Addresses that a rule covers are labelled examples for the others. Per host, a tree of path segments
 is grown level by level. A segment keeps a branch of its own only where it is frequent and its share of
 blocked examples differs from that of its siblings; all others, ids and slugs among them, merge into
-a wildcard branch. A template, a way from the root to a leaf, is rejected if its smoothed share of
+a wildcard branch. The tree grows until no branch can split any more. A template, a way from the root to a leaf, is rejected if its smoothed share of
 blocked examples is too high.
 """
 
@@ -23,7 +23,7 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-#: Levels of the tree; what follows in longer paths belongs to the last wildcard.
+#: Levels that any tree has; it gets more where longer paths can still split.
 LEVELS = 3
 #: Examples that a branch of its own needs, and by how many standard errors its share must differ.
 MIN_EXAMPLES, MIN_ERRORS = 3, 2.0
@@ -65,11 +65,26 @@ def _own_branches(paths: DataFrame) -> DataFrame:
     return frequent.join(parents, ["host", "template"]).where(differs | (others == 0)).select("host", "template", "segment", F.lit(True).alias("own"))
 
 
+def _levels_needed(paths: DataFrame, segments: Column, levels: int) -> int:
+    """``levels``, or as many as the deepest segment needs that may get a branch of its own.
+
+    That takes enough examples, on a host whose examples do not all agree.
+    """
+    mixed = paths.groupBy("host").agg(F.sum("examples").alias("n"), F.sum("blocked").alias("b")).where("b > 0 AND b < n").select("host")
+    longer = paths.where((F.col("examples") > 0) & (F.size(segments) > levels)).join(mixed, "host", "left_semi")
+    below = longer.select("host", "examples", F.posexplode(segments).alias("level", "segment")).where((F.col("level") >= levels) & (F.col("segment") != ""))
+    frequent = below.groupBy("host", "level", "segment").agg(F.sum("examples").alias("n")).where(F.col("n") >= MIN_EXAMPLES)
+    return frequent.agg(F.coalesce(F.max("level") + 1, F.lit(levels))).first()[0]
+
+
 def path_templates(paths: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """Add ``template`` and ``blocked_share`` to ``paths`` (``host, path, examples, blocked``, one row per address)."""
+    """Add ``template`` and ``blocked_share`` to ``paths`` (``host, path, examples, blocked``, one row per address).
+
+    The templates have at least ``levels`` levels.
+    """
     grown = paths.withColumn("template", F.lit(""))
     segments = F.split(F.regexp_replace("path", r"\A/|\.[a-z]+\z|/\z", ""), "/")
-    for level in range(levels):
+    for level in range(_levels_needed(paths, segments, levels)):
         here = grown.withColumn("segment", F.nullif(F.get(segments, F.lit(level)), F.lit("")))
         branch = F.when(F.col("segment").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         joined = here.join(_own_branches(here), ["host", "template", "segment"], "left")

@@ -266,6 +266,13 @@ def test_addresses_follow_the_longest_rule(spark):
     assert got[5] == ("", "", None) and got[6] == ("org", "", None)
 
 
+def test_addresses_are_told_apart_by_deep_segments(spark):
+    rules = (("block", "x.org", "/a/b/c/d/bad/1"), ("allow", "x.org", "/a/b/c/d/good/1"))
+    urls = [f"http://x.org/a/b/c/d/{kind}/{n}" for kind in ("bad", "good") for n in [*range(100, 120), 7]]
+    got = url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).where("rule IS NULL")
+    assert sorted((r.path, r.verdict) for r in got.collect()) == [("/a/b/c/d/bad/7", "block"), ("/a/b/c/d/good/7", "allow")]
+
+
 def test_classifier_separates_held_out_documents(spark, data_dir):
     r = quality_classifier.document_quality(spark, f"{data_dir}/sf0.01")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
