@@ -2,7 +2,8 @@
 
 A text is turned into a sequence of word shapes: short lower-case words stand for themselves, longer
 ones for their kinds of characters, and a word that repeats the one before for just that. The
-features are the 1- to 3-grams of this sequence, each with the share of the text that it takes.
+features are the 1- to 3-grams of this sequence, each with the share of the text that it takes, and
+the 1- and 2-grams of the words themselves, in lower case and without punctuation.
 Every feature is an indicator, scaled by the logarithm of the ratio of its frequencies in the two
 classes. A linear hinge-loss model is fitted to the scaled indicators by dual coordinate descent,
 and a logistic curve over rows kept aside turns its margins into scores from 0 to 1.
@@ -25,11 +26,12 @@ from ..sources.raw import read_table
 #: The model is fitted to at most so many labelled texts, those with the smallest hashes of their ids.
 TRAINING_ROWS = 12_000
 #: Features are hashed to so many bits.
-FEATURE_BITS = 18
+FEATURE_BITS = 20
 #: An n-gram gives one more feature for each of these shares of the text that it reaches.
 SHARES = (0.0, 0.02, 0.1, 0.3)
 KEPT_WORDS = 500_000
 
+_PUNCTUATION = re.compile(r"\W+")
 _KINDS = re.compile(r"([A-ZÀ-ÖØ-Þ]+)|([a-zß-öø-ÿ]+)|([0-9]+)|([^\W\d_]+)|(.)\5*", re.DOTALL)
 
 
@@ -54,6 +56,7 @@ class _WordCodes(dict):
     def __init__(self) -> None:
         self.shapes: dict[str, int] = {}
         self.hashes = np.zeros(1 << 10, np.uint64)
+        self.word_hashes = np.zeros(1 << 10, np.uint64)
 
     def __missing__(self, word: str) -> int:
         shape = _shape(word)
@@ -61,6 +64,10 @@ class _WordCodes(dict):
         if number == len(self.hashes):
             self.hashes = np.concatenate([self.hashes, np.zeros_like(self.hashes)])
         self.hashes[number] = zlib.crc32(shape.encode("utf-8", "surrogatepass")) | 1 << 32
+        if len(self) == len(self.word_hashes):
+            self.word_hashes = np.concatenate([self.word_hashes, np.zeros_like(self.word_hashes)])
+        plain = _PUNCTUATION.sub("", word.lower()) or word
+        self.word_hashes[len(self)] = zlib.crc32(plain.encode("utf-8", "surrogatepass")) | 2 << 32
         code = self[word] = len(self) << self.SHAPE_BITS | number
         return code
 
@@ -76,6 +83,7 @@ class ShapeFeatures:
         codes = np.array(list(map(self._codes.__getitem__, words)), np.int64)
         one = self._codes.hashes[codes & ((1 << _WordCodes.SHAPE_BITS) - 1)]
         one[1:][codes[1:] == codes[:-1]] = 7
+        word = self._codes.word_hashes[codes >> _WordCodes.SHAPE_BITS]
         if len(self._codes) > KEPT_WORDS:
             self._codes = _WordCodes()
         factor = np.uint64(0x9E3779B97F4A7C15)
@@ -88,6 +96,8 @@ class ShapeFeatures:
         for i, share in enumerate(SHARES):
             mixed = (grams[counts > share * len(words)] + np.uint64(i)) * factor
             found.append(mixed >> np.uint64(64 - FEATURE_BITS))
+        for own in (word, word[:-1] * factor + word[1:]):
+            found.append((own + np.uint64(len(SHARES))) * factor >> np.uint64(64 - FEATURE_BITS))
         return np.unique(np.concatenate(found)).astype(np.int32)
 
 

@@ -280,6 +280,15 @@ def test_classifier_separates_held_out_documents(spark, data_dir):
     assert held.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.95
 
 
+def test_classifier_learns_from_wording():
+    """All words have the same shape, only their choice differs."""
+    rng, features = random.Random(8), quality_classifier.ShapeFeatures()
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
+    texts = [" ".join(rng.choices(words[100 * (i % 2) : 100 * (i % 2) + 200], k=60)) for i in range(400)]
+    model = quality_classifier.fit([features(t) for t in texts[:300]], np.arange(300) % 2)
+    assert sum((model.score(features(t)) > 0.5) == i % 2 for i, t in enumerate(texts[300:])) > 95
+
+
 def test_empty_tables_give_empty_results(none, tokenizer_path, spark):
     pages = none.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url"), F.col("text").alias("html"))
     items = none.select(F.col("doc_id").alias("item_id"), "text")
