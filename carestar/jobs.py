@@ -8,21 +8,48 @@ for jobs that write (marked in their docstrings).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import secrets
 
-from .plans import analytics, anomalies, approx, cleaning, linkage, pipeline, quality
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .functions.timefn import ntz_literal
+from .plans import (
+    analytics,
+    anomalies,
+    approx,
+    changes,
+    cleaning,
+    extract,
+    linkage,
+    matching,
+    pipeline,
+    quality,
+    workload,
+)
 from .plans.star import Star, build_star
 from .schemas import STAR_TABLES
-from .session import checkpoint_root, work_location
-from .sources import landing, warehouse
+from .session import checkpoint_root, materialize, work_location
+from .sources import landing, versions, warehouse
 from .sources.raw import read_intake, read_table
 
+#: Intake before this moment makes up the old star of the change feed and of the first published version.
+DEFAULT_CUT_OFF = dt.datetime(2025, 12, 1)
+
 
 def _star(spark: SparkSession, source: str) -> Star:
     """The star over the tables that ``source`` holds now; each query plans only the parts it reads."""
     return build_star(read_intake(spark, source))
 
 
+def _reported(report: DataFrame, name: str) -> DataFrame:
+    """Work a report of a few rows out once, write it as a CSV file to a fresh folder and return it."""
+    rows = materialize(report, name)
+    warehouse.write_report(rows, work_location(report.sparkSession, name))
+    return rows
+
+
 # Cleaning -----------------------------------------------------------------
 
 
@@ -47,8 +74,8 @@ def invalid_record_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, source: str) -> DataFrame:
-    """Every rejected raw row with reason, provenance and raw values."""
-    return cleaning.quarantine_invalid_rows(read_intake(spark, source))
+    """Writes: every rejected raw row with reason, provenance and raw values, to a fresh quarantine folder."""
+    return materialize(cleaning.quarantine_invalid_rows(read_intake(spark, source)), "quarantine")
 
 
 def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
@@ -57,8 +84,8 @@ def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source: str) -> DataFrame:
-    """Raw profile before cleaning: rows, missing columns, null cells, repeats."""
-    return quality.quality_report(read_intake(spark, source))
+    """Writes: the raw profile before cleaning: rows, missing columns, null cells, repeats."""
+    return _reported(quality.quality_report(read_intake(spark, source)), "quality-report")
 
 
 # Star tables ----------------------------------------------------------------
@@ -85,8 +112,8 @@ def fact_treatment(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """One row of run counters."""
-    return quality.run_metrics(read_intake(spark, source), _star(spark, source))
+    """Writes: one row of run counters."""
+    return _reported(quality.run_metrics(read_intake(spark, source), _star(spark, source)), "run-metrics")
 
 
 def orphan_appointment_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -171,9 +198,9 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
 
 
 def business_summary(spark: SparkSession, source: str) -> DataFrame:
-    """One-row statistics of the star."""
+    """Writes: one-row statistics of the star."""
     s = _star(spark, source)
-    return analytics.business_summary(s.fact_treatment, s.dim_appointment)
+    return _reported(analytics.business_summary(s.fact_treatment, s.dim_appointment), "business-summary")
 
 
 def monthly_visit_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -308,7 +335,19 @@ def load_by_name(spark: SparkSession, source: str) -> DataFrame:
     s = _star(spark, source)
     silver = work_location(spark, "silver")
     warehouse.write_silver({name: getattr(s, name) for name in STAR_TABLES}, silver, csv_export=True)
-    return warehouse.load_by_name(spark, f"{silver}/csv", work_location(spark, "gold"))
+    gold = warehouse.create_star_schema(spark, work_location(spark, "gold"))
+    return warehouse.load_by_name(spark, f"{silver}/csv", database=gold)
+
+
+def gold_from_csv(spark: SparkSession, source: str) -> DataFrame:
+    """Writes: delivered CSV files cleaned, built into the star and loaded into the gold tables; returns the gold facts."""
+    gold = pipeline.gold_from_csv(
+        spark,
+        read_table(spark, source, "delivery_lines"),
+        work_location(spark, "delivery"),
+        history=read_table(spark, source, "run_history"),
+    )
+    return spark.table(f"{gold}.fact_treatment")
 
 
 def append_audit_log(spark: SparkSession, source: str) -> DataFrame:
@@ -339,6 +378,64 @@ def star_schema_build(spark: SparkSession, source: str) -> DataFrame:
     return pipeline.created_row(audit)
 
 
+# History, changes and versions --------------------------------------------------------------
+
+
+def dim_patient_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every version of each patient's record with its period of validity."""
+    return changes.dim_patient_history(read_table(spark, source, "patients"))
+
+
+def _written_star(tables: dict[str, DataFrame], purpose: str) -> dict[str, DataFrame]:
+    """The star tables over ``tables``, written one after another so that each is worked out once."""
+    star = build_star(tables)
+    return {name: materialize(getattr(star, name), f"{purpose}-{name}") for name in STAR_TABLES}
+
+
+def _before(tables: dict[str, DataFrame], cut_off: dt.datetime) -> dict[str, DataFrame]:
+    return {name: t.where(F.col("ingested_at") < ntz_literal(cut_off)) for name, t in tables.items()}
+
+
+def star_change_feed(spark: SparkSession, source: str, cut_off: dt.datetime = DEFAULT_CUT_OFF) -> DataFrame:
+    """Star rows that the intake since ``cut_off`` added, removed or changed, directly or not."""
+    tables = read_intake(spark, source)
+    return changes.star_changes(_written_star(_before(tables, cut_off), "old"), _written_star(tables, "new"))
+
+
+def versioned_star_publish(spark: SparkSession, source: str, cut_off: dt.datetime = DEFAULT_CUT_OFF) -> DataFrame:
+    """Writes: two runs publish the star, over the intake before ``cut_off`` and over all; returns the versions."""
+    tables = read_intake(spark, source)
+    location = work_location(spark, "versions")
+    for intake in (_before(tables, cut_off), tables):
+        star = build_star(intake)
+        versions.publish_version({name: getattr(star, name) for name in STAR_TABLES}, location)
+    return versions.version_report(spark, location)
+
+
+# Visits in time, research extract -------------------------------------------------------------
+
+
+def doctor_overlap_load(spark: SparkSession, source: str) -> DataFrame:
+    """Largest number of simultaneous visits per doctor and day."""
+    return workload.doctor_overlap_load(_star(spark, source).dim_appointment)
+
+
+def visit_gap_report(spark: SparkSession, source: str) -> DataFrame:
+    """Minutes between each patient's consecutive visits, and overlaps that the look-back misses."""
+    return workload.visit_gap_report(_star(spark, source).kept_visits)
+
+
+def deidentified_extract(spark: SparkSession, source: str, key: bytes | None = None) -> DataFrame:
+    """Treatments without names, source ids or exact dates.
+
+    Tokens of two extracts match only if both are made with the same ``key``. Without one, a new
+    random key is used and forgotten.
+    """
+    s = _star(spark, source)
+    key = key or secrets.token_bytes(32)
+    return extract.deidentified_extract(s.dim_patient, s.dim_appointment, s.fact_treatment, key)
+
+
 # Profiling, linkage and approximate statistics ---------------------------------
 
 
@@ -393,6 +490,6 @@ def learned_cost_anomalies(spark: SparkSession, source: str) -> DataFrame:
 
 
 def learned_patient_matching(spark: SparkSession, source: str) -> DataFrame:
-    """Patient ids linked as one person despite spelling differences."""
+    """Patient ids of both clinics linked as one person despite spelling differences."""
     checkpoint_root(spark)
-    return linkage.learned_patient_matching(read_table(spark, source, "patients"))
+    return matching.learned_patient_matching(read_table(spark, source, "patients"), read_table(spark, source, "registrations"))

@@ -29,10 +29,10 @@ CLEAN_COLUMNS = {
 KEYS = {"patients": "patient_id", "appointments": "appointment_id", "treatments": "treatment_id"}
 
 
-def _first_failing(rules: list[tuple[str, Column]]) -> Column:
-    """Name of the first rule whose failure condition holds, else null."""
+def _first_failing(table: str, fails_rule: list[Column]) -> Column:
+    """Name of the first of the table's rules whose failure condition holds, else null."""
     chain = None
-    for reason, fails in rules:
+    for reason, fails in zip(REASONS[table], fails_rule, strict=True):
         chain = F.when(fails, F.lit(reason)) if chain is None else chain.when(fails, F.lit(reason))
     return chain
 
@@ -48,11 +48,11 @@ def coerce_patients(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep,
     )
     rules = [
-        ("bad_patient_id", F.col("patient_id").isNull()),
-        ("bad_patient_name", F.col("patient_name").isNull()),
-        ("bad_dob", F.col("dob").isNull()),
+        F.col("patient_id").isNull(),
+        F.col("patient_name").isNull(),
+        F.col("dob").isNull(),
     ]
-    return typed.withColumn("reason", _first_failing(rules))
+    return typed.withColumn("reason", _first_failing("patients", rules))
 
 
 def coerce_appointments(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -67,14 +67,14 @@ def coerce_appointments(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         *keep,
     ).withColumn("visit_duration_minutes", minutes_between("start_time", "end_time"))
     rules = [
-        ("bad_appointment_id", F.col("appointment_id").isNull()),
-        ("bad_patient_id", F.col("patient_id").isNull()),
-        ("bad_doctor_id", F.col("doctor_id").isNull()),
-        ("bad_start_time", F.col("start_time").isNull()),
-        ("bad_end_time", F.col("end_time").isNull()),
-        ("non_positive_duration", F.col("visit_duration_minutes") <= 0),
+        F.col("appointment_id").isNull(),
+        F.col("patient_id").isNull(),
+        F.col("doctor_id").isNull(),
+        F.col("start_time").isNull(),
+        F.col("end_time").isNull(),
+        F.col("visit_duration_minutes") <= 0,
     ]
-    return typed.withColumn("reason", _first_failing(rules))
+    return typed.withColumn("reason", _first_failing("appointments", rules))
 
 
 def coerce_treatments(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -92,16 +92,38 @@ def coerce_treatments(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep,
     )
     rules = [
-        ("bad_treatment_id", F.col("treatment_id").isNull()),
-        ("bad_appointment_id", F.col("appointment_id").isNull()),
-        ("bad_treatment_type", F.col("treatment_type").isNull()),
-        ("bad_duration", F.col("duration_minutes").isNull()),
-        ("bad_cost", F.col("cost").isNull()),
-        ("non_positive_duration", F.col("duration_minutes") <= 0),
-        ("negative_cost", F.col("cost") < 0),
+        F.col("treatment_id").isNull(),
+        F.col("appointment_id").isNull(),
+        F.col("treatment_type").isNull(),
+        F.col("duration_minutes").isNull(),
+        F.col("cost").isNull(),
+        F.col("duration_minutes") <= 0,
+        F.col("cost") < 0,
     ]
-    return typed.withColumn("reason", _first_failing(rules))
-
+    return typed.withColumn("reason", _first_failing("treatments", rules))
+
+
+# The rules of each table in the order in which they are tried.
+REASONS = {
+    "patients": ("bad_patient_id", "bad_patient_name", "bad_dob"),
+    "appointments": (
+        "bad_appointment_id",
+        "bad_patient_id",
+        "bad_doctor_id",
+        "bad_start_time",
+        "bad_end_time",
+        "non_positive_duration",
+    ),
+    "treatments": (
+        "bad_treatment_id",
+        "bad_appointment_id",
+        "bad_treatment_type",
+        "bad_duration",
+        "bad_cost",
+        "non_positive_duration",
+        "negative_cost",
+    ),
+}
 
 COERCERS = {"patients": coerce_patients, "appointments": coerce_appointments, "treatments": coerce_treatments}
 

@@ -56,87 +56,3 @@ def _clusters_sql() -> str:
 
 
 PATIENT_RECORD_CLUSTERS_SQL = _clusters_sql()
-
-
-# Matching beyond exact spelling ----------------------------------------------------------
-
-# Names compare accent- and case-insensitively under this ICU collation.
-LOOSE_COLLATION = "UNICODE_CI_AI"
-
-# Largest expected number of different people sharing a birth date and a
-# name fingerprint by chance for the fingerprint to link records.
-DEFAULT_MAX_CHANCE = 0.01
-
-
-def _loose_tokens(name):
-    tokens = F.filter(F.split(name, r"[^\p{L}]+"), lambda t: t != "")
-    return F.transform(tokens, lambda t: F.collate(t, LOOSE_COLLATION))
-
-
-def learned_patient_matching(raw_patients: DataFrame, max_chance: float = DEFAULT_MAX_CHANCE) -> DataFrame:
-    """Link patient ids whose records name the same person despite spelling differences.
-
-    Each record (id, cleaned name, birth date) gets a fingerprint: its name's
-    letter tokens compared without case or accents, in sorted order, so
-    spacing, punctuation, accents and token order do not matter. How much a
-    shared fingerprint proves is learned from the table itself: from how
-    often each token occurs among all ids and how many ids share the birth
-    date, the expected number of different people that would share that
-    birth date and fingerprint by chance is estimated, and the fingerprint
-    links records only below ``max_chance``. Exact (name, birth date) matches
-    always link. Links go through keys, never through pairs of records, and
-    the groups are connected components.
-
-    One row per distinct raw patient id: person_id (smallest id of its group),
-    group_size, and fuzzy_linked, whether a fingerprint (not only an exact
-    match) joined it to another id.
-    """
-    coerced = coerce_patients(raw_patients).where(F.col("patient_id").isNotNull())
-    usable = (F.col("patient_name") != "") & F.col("dob").isNotNull()
-    records = coerced.where(usable).select("patient_id", "patient_name", "dob").distinct()
-    records = records.withColumn("tokens", _loose_tokens(F.col("patient_name")))
-    ids = coerced.select("patient_id").distinct()
-    population = ids.agg(F.count(F.lit(1)).cast("double").alias("n_ids"))
-    token_ids = records.select("patient_id", F.explode(F.array_distinct("tokens")).alias("token")).distinct()
-    token_freq = token_ids.groupBy("token").agg(F.count(F.lit(1)).cast("double").alias("df"))
-    per_record = (
-        records.select("patient_id", "patient_name", "dob", F.explode(F.array_distinct("tokens")).alias("token"))
-        .join(token_freq, "token")
-        .crossJoin(F.broadcast(population))
-        .groupBy("patient_id", "patient_name", "dob")
-        .agg(F.sum(F.log(F.col("df") / F.col("n_ids"))).alias("log_p"))
-    )
-    per_dob = records.groupBy("dob").agg(F.count_distinct("patient_id").cast("double").alias("n_dob"))
-    fingerprint = F.array_join(F.array_sort(F.col("tokens")), " ")
-    scored = (
-        records.join(per_record, ["patient_id", "patient_name", "dob"])
-        .join(per_dob, "dob")
-        .withColumn("chance", F.exp(F.log(F.col("n_dob")) + F.col("log_p")))
-    )
-    exact = records.select(
-        F.col("patient_id").alias("node"),
-        F.struct(F.col("dob"), F.col("patient_name")).alias("key"),
-    )
-    loose = scored.where(F.col("chance") < max_chance).select(
-        F.col("patient_id").alias("node"),
-        # The key is collated as a whole: concatenating with plain text would drop the collation.
-        F.collate(F.concat(F.col("dob").cast("string"), F.lit("|"), fingerprint), LOOSE_COLLATION).alias("key"),
-    )
-    singles = ids.select(F.col("patient_id").alias("node"), F.lit(None).cast("string").alias("key"))
-    labels = min_label_components([exact, loose, singles], node="node", group="key")
-    exact_only = min_label_components([exact, singles], node="node", group="key").withColumnRenamed(
-        "component", "exact_component"
-    )
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    exact_sizes = exact_only.groupBy("exact_component").agg(F.count(F.lit(1)).alias("exact_size"))
-    return (
-        labels.join(sizes, "component")
-        .join(exact_only, "node")
-        .join(exact_sizes, "exact_component")
-        .select(
-            F.col("node").alias("patient_id"),
-            F.col("component").alias("person_id"),
-            "group_size",
-            (F.col("group_size") > F.col("exact_size")).alias("fuzzy_linked"),
-        )
-    )

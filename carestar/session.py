@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
 
 # Settings the jobs rely on: adaptive execution re-plans joins and splits
 # skewed partitions at run time; ANSI mode stays on so gold casts fail loudly.
@@ -61,6 +64,17 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(location)
 
 
+def run_together(*steps: Callable[[], object]) -> list:
+    """Run independent Spark jobs at the same time and return their results in order.
+
+    Jobs with few tasks, such as reports and small tables, then fill the cluster together. If one
+    fails, its error is raised once the others have ended.
+    """
+    in_session = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [job.result() for job in [pool.submit(in_session(step)) for step in steps]]
+
+
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether ``uri`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm

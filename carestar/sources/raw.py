@@ -27,12 +27,13 @@ class MissingColumnsError(ValueError):
     """Raised once, naming every required column that any input lacks."""
 
 
-def require_columns(tables: dict[str, DataFrame]) -> None:
-    """Raise one error listing all missing required columns over all intake tables."""
-    problems = []
-    for name, df in tables.items():
-        absent = missing_columns(df, RAW_COLUMNS[name])
-        if absent:
-            problems.append(f"{name}: {', '.join(absent)}")
+def raise_for_missing(absent: dict[str, list[str]]) -> None:
+    """Raise one error that lists the ``absent`` columns of every table, if there are any."""
+    problems = [f"{name}: {', '.join(sorted(columns))}" for name, columns in absent.items() if columns]
     if problems:
         raise MissingColumnsError("missing required columns - " + "; ".join(problems))
+
+
+def require_columns(tables: dict[str, DataFrame]) -> None:
+    """Raise one error listing all missing required columns over all intake tables."""
+    raise_for_missing({name: missing_columns(df, RAW_COLUMNS[name]) for name, df in tables.items()})

@@ -44,37 +44,3 @@ def test_registered_query_scores_every_fact_row(spark, data_dir):
     source = os.path.join(data_dir, "sf0.001")
     scored = jobs.learned_cost_anomalies(spark, source)
     assert scored.count() == jobs.fact_treatment(spark, source).count()
-
-
-def _spelled(i: int, offset: int) -> str:
-    return "".join(chr(97 + offset + int(d)) for d in str(i))
-
-
-def test_patient_matching_links_spelling_variants_only(spark):
-    from carestar.plans import linkage
-
-    # Made-up patient records: one person under three spellings, a different
-    # person sharing first and last name tokens, and a background population
-    # of distinct names that makes the shared tokens rare.
-    people = [
-        ("1", "Ana María López", "1990-01-01"),
-        ("2", "ana  maria lopez", "1990-01-01"),
-        ("3", "LOPEZ, Ana Maria", "1990-01-01"),
-        ("4", "Ana Lopez", "1990-01-01"),
-        ("6", "Piotr Łukasz", "1970-05-05"),
-        ("7", "piotr lukasz", "1970-05-05"),
-        ("8", "Piotr Lukasz", "1971-05-05"),
-    ]
-    people += [
-        (str(100 + i), f"Given{_spelled(i, 0)} Family{_spelled(i, 1)}", f"19{50 + i % 40}-0{1 + i % 9}-1{i % 9}")
-        for i in range(300)
-    ]
-    raw = spark.createDataFrame(
-        [(a, b, c, None, "feed.csv", n, None) for n, (a, b, c) in enumerate(people)],
-        "patient_id string, patient_name string, dob string, gender string, src_file string, src_line long, ingested_at timestamp_ntz",
-    )
-    got = {r.patient_id: r for r in linkage.learned_patient_matching(raw).collect()}
-    assert got[1].person_id == got[2].person_id == got[3].person_id == 1 and got[1].fuzzy_linked
-    assert got[4].person_id == 4 and got[8].person_id == 8
-    assert got[6].person_id == got[7].person_id == 6
-    assert all(got[100 + i].group_size == 1 for i in range(300))

@@ -137,7 +137,7 @@ def test_create_star_schema_and_load_into_catalog(spark, data_dir, scratch_dir):
     from carestar.schemas import GOLD_SCHEMAS, STAR_TABLES
     from carestar.sources.raw import read_intake
 
-    gold = warehouse.create_star_schema(spark, "clinictest")
+    gold = warehouse.create_star_schema(spark, os.path.join(scratch_dir, "gold"), "clinictest")
     created = spark.table(f"{gold}.dim_appointment").schema.fields
     assert [(f.name, f.dataType) for f in created] == [(f.name, f.dataType) for f in GOLD_SCHEMAS["dim_appointment"].fields]
     star = build_star(read_intake(spark, os.path.join(data_dir, "sf0.001")))
