@@ -27,10 +27,10 @@ def _simple_upper(ch: Column) -> Column:
 def _simple_lower(s: Column) -> Column:
     """Lower-case text with simple mappings.
 
-    The only full lower-case mapping that expands a character is capital I
-    with dot above, whose simple mapping is plain ``i``.
+    Two full mappings differ from the simple ones: capital I with dot above expands (its simple
+    mapping is plain ``i``), and capital sigma looks at its place in the word (it is always ``σ`` here).
     """
-    return F.lower(F.regexp_replace(s, "İ", "i"))
+    return F.lower(F.translate(s, "İΣ", "iσ"))
 
 
 def normalize_name(c: Column | str) -> Column:

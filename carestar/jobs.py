@@ -28,9 +28,9 @@ from .plans import (
     quality,
     workload,
 )
-from .plans.star import Star, build_star
+from .plans.star import Star, build_dim_doctor, build_dim_patient, build_star
 from .schemas import STAR_TABLES
-from .session import checkpoint_root, materialize, work_location
+from .session import checkpoint_root, materialize, run_together, work_location
 from .sources import landing, versions, warehouse
 from .sources.raw import read_intake, read_table
 
@@ -177,7 +177,7 @@ def frequent_visit_months(spark: SparkSession, source: str) -> DataFrame:
 def treatments_per_doctor(spark: SparkSession, source: str) -> DataFrame:
     """Fact rows per doctor."""
     s = _star(spark, source)
-    return analytics.treatments_per_doctor(s.dim_doctor, s.dim_appointment, s.fact_treatment)
+    return analytics.treatments_per_doctor(s.dim_doctor, s.dim_appointment)
 
 
 def treatment_cost_outliers(spark: SparkSession, source: str) -> DataFrame:
@@ -188,7 +188,7 @@ def treatment_cost_outliers(spark: SparkSession, source: str) -> DataFrame:
 def signup_cohorts(spark: SparkSession, source: str) -> DataFrame:
     """Patients and treatments per birth-month cohort."""
     s = _star(spark, source)
-    return analytics.signup_cohorts(s.dim_patient, s.dim_appointment, s.fact_treatment)
+    return analytics.signup_cohorts(s.dim_patient, s.dim_appointment)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
@@ -227,7 +227,7 @@ def patient_visit_summary(spark: SparkSession, source: str) -> DataFrame:
 def doctor_monthly_workload(spark: SparkSession, source: str) -> DataFrame:
     """Per doctor and month workload."""
     s = _star(spark, source)
-    return analytics.doctor_monthly_workload(s.dim_appointment, s.fact_treatment)
+    return analytics.doctor_monthly_workload(s.dim_appointment)
 
 
 def cost_by_type_and_month(spark: SparkSession, source: str) -> DataFrame:
@@ -278,15 +278,7 @@ def check_visit_durations(spark: SparkSession, source: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, source: str) -> DataFrame:
     """Violations per declared key and not-null constraint of the star."""
-    s = _star(spark, source)
-    return quality.check_constraints(
-        {
-            "dim_patient": s.dim_patient,
-            "dim_doctor": s.dim_doctor,
-            "dim_appointment": s.dim_appointment,
-            "fact_treatment": s.fact_treatment,
-        }
-    )
+    return quality.check_constraints(_written_star(read_intake(spark, source), "checked"))
 
 
 def check_row_reconciliation(spark: SparkSession, source: str) -> DataFrame:
@@ -387,9 +379,19 @@ def dim_patient_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _written_star(tables: dict[str, DataFrame], purpose: str) -> dict[str, DataFrame]:
-    """The star tables over ``tables``, written one after another so that each is worked out once."""
-    star = build_star(tables)
-    return {name: materialize(getattr(star, name), f"{purpose}-{name}") for name in STAR_TABLES}
+    """The star over ``tables``, written once: readers of several star tables don't work them out again.
+
+    The patient and doctor dimensions are derived from the written visit dimension.
+    """
+    s = build_star(tables)
+    visits, fact = run_together(
+        lambda: materialize(s.dim_appointment, f"{purpose}-visits"), lambda: materialize(s.fact_treatment, f"{purpose}-facts")
+    )
+    patients, doctors = run_together(
+        lambda: materialize(build_dim_patient(s.patients, visits), f"{purpose}-patients"),
+        lambda: materialize(build_dim_doctor(visits), f"{purpose}-doctors"),
+    )
+    return {"dim_patient": patients, "dim_doctor": doctors, "dim_appointment": visits, "fact_treatment": fact}
 
 
 def _before(tables: dict[str, DataFrame], cut_off: dt.datetime) -> dict[str, DataFrame]:
@@ -468,13 +470,13 @@ def approx_distinct_patients_by_month(spark: SparkSession, source: str) -> DataF
 def approx_signup_cohorts(spark: SparkSession, source: str) -> DataFrame:
     """Birth-month cohorts with estimated patient counts."""
     s = _star(spark, source)
-    return approx.approx_signup_cohorts(s.dim_patient, s.dim_appointment, s.fact_treatment)
+    return approx.approx_signup_cohorts(s.dim_patient, s.dim_appointment)
 
 
 def approx_top_doctors(spark: SparkSession, source: str) -> DataFrame:
     """Doctors holding at least 1% of all fact rows."""
     s = _star(spark, source)
-    return approx.approx_top_doctors(s.dim_appointment, s.fact_treatment)
+    return approx.approx_top_doctors(s.dim_appointment)
 
 
 def approx_type_cost_percentiles(spark: SparkSession, source: str) -> DataFrame:

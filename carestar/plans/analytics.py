@@ -1,9 +1,9 @@
 """Reporting queries over the star tables.
 
-Every function takes star tables as DataFrames and returns a DataFrame. Where
-a query needs fact rows per visit, patient or doctor, the fact table is first
-aggregated per visit (a partially aggregated ``groupBy``), so the hot visit
-becomes one row before any join and no join has to carry it whole.
+Every function takes star tables as DataFrames and returns a DataFrame. What a
+query needs to know of the treatments of a visit, patient or doctor comes from the
+visit dimension, which holds each visit's count, minutes and cost. So the hot visit
+is one row, and the fact table is not read.
 """
 
 from __future__ import annotations
@@ -21,15 +21,6 @@ def _count() -> F.Column:
     return F.count(F.lit(1))
 
 
-def fact_per_visit(fact: DataFrame) -> DataFrame:
-    """Fact rows per visit: count, total cost and total minutes."""
-    return fact.groupBy("appointment_id").agg(
-        _count().alias("fact_rows"),
-        F.sum("cost").alias("fact_cost"),
-        F.sum("duration_minutes").alias("fact_minutes"),
-    )
-
-
 def most_common_treatments(fact: DataFrame) -> DataFrame:
     """Fact rows per treatment type label exactly as stored, most common first."""
     return (
@@ -99,14 +90,12 @@ def frequent_visit_months(dim_appointment: DataFrame, threshold: int = DEFAULT_F
     )
 
 
-def treatments_per_doctor(dim_doctor: DataFrame, dim_appointment: DataFrame, fact: DataFrame) -> DataFrame:
-    """Fact rows given in each doctor's visits, most first; doctors without any are absent."""
-    per_visit = fact_per_visit(fact).select("appointment_id", "fact_rows")
+def treatments_per_doctor(dim_doctor: DataFrame, dim_appointment: DataFrame) -> DataFrame:
+    """Treatments given in each doctor's visits, most first; doctors without any are absent."""
     per_doctor = (
-        dim_appointment.select("appointment_id", "doctor_id")
-        .join(per_visit, "appointment_id")
+        dim_appointment.where(F.col("treatment_count") > 0)
         .groupBy("doctor_id")
-        .agg(F.sum("fact_rows").alias("total_treatments"))
+        .agg(F.sum("treatment_count").alias("total_treatments"))
     )
     return (
         dim_doctor.join(per_doctor, "doctor_id")
@@ -122,20 +111,14 @@ def treatment_cost_outliers(fact: DataFrame, fraction: float = HIGH_COST_FRACTIO
     )
 
 
-def patient_treatment_counts(dim_appointment: DataFrame, fact: DataFrame) -> DataFrame:
-    """Fact rows per patient, through their visits."""
-    per_visit = fact_per_visit(fact).select("appointment_id", "fact_rows")
-    return (
-        dim_appointment.select("appointment_id", "patient_id")
-        .join(per_visit, "appointment_id")
-        .groupBy("patient_id")
-        .agg(F.sum("fact_rows").alias("treatments"))
-    )
+def patient_treatment_counts(dim_appointment: DataFrame) -> DataFrame:
+    """Treatments per patient, through their visits."""
+    return dim_appointment.groupBy("patient_id").agg(F.sum("treatment_count").alias("treatments"))
 
 
-def signup_cohorts(dim_patient: DataFrame, dim_appointment: DataFrame, fact: DataFrame) -> DataFrame:
-    """Patients (with or without visits) and their fact rows per birth-month cohort."""
-    per_patient = patient_treatment_counts(dim_appointment, fact)
+def signup_cohorts(dim_patient: DataFrame, dim_appointment: DataFrame) -> DataFrame:
+    """Patients (with or without visits) and their treatments per birth-month cohort."""
+    per_patient = patient_treatment_counts(dim_appointment)
     cohorts = (
         dim_patient.select("patient_id", "signup_month")
         .join(per_patient, "patient_id", "left")
@@ -207,20 +190,14 @@ def patient_visit_summary(dim_appointment: DataFrame) -> DataFrame:
     )
 
 
-def doctor_monthly_workload(dim_appointment: DataFrame, fact: DataFrame) -> DataFrame:
-    """Per doctor and month: visits, visit minutes, fact rows, their minutes and cost."""
-    per_visit = fact_per_visit(fact)
-    return (
-        dim_appointment.select("appointment_id", "doctor_id", "appointment_month", "visit_duration_minutes")
-        .join(per_visit, "appointment_id", "left")
-        .groupBy("doctor_id", "appointment_month")
-        .agg(
-            _count().alias("visits"),
-            F.sum("visit_duration_minutes").cast("double").alias("visit_minutes"),
-            F.coalesce(F.sum("fact_rows"), F.lit(0)).cast("bigint").alias("treatments"),
-            F.coalesce(F.sum("fact_minutes"), F.lit(0.0)).cast("double").alias("treatment_minutes"),
-            F.coalesce(F.sum("fact_cost"), F.lit(0.0)).cast("double").alias("treatment_cost"),
-        )
+def doctor_monthly_workload(dim_appointment: DataFrame) -> DataFrame:
+    """Per doctor and month: visits, visit minutes, treatments, their minutes and cost."""
+    return dim_appointment.groupBy("doctor_id", "appointment_month").agg(
+        _count().alias("visits"),
+        F.sum("visit_duration_minutes").cast("double").alias("visit_minutes"),
+        F.sum("treatment_count").cast("bigint").alias("treatments"),
+        F.sum("total_treatment_duration").cast("double").alias("treatment_minutes"),
+        F.sum("total_treatment_cost").cast("double").alias("treatment_cost"),
     )
 
 

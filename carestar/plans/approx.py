@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .analytics import fact_per_visit, patient_treatment_counts
+from .analytics import patient_treatment_counts
 
 # Quantile summaries with 1/20000 relative rank error: well inside a
 # tolerance of 0.1% of the rows.
@@ -48,9 +48,9 @@ def approx_distinct_patients_by_month(dim_appointment: DataFrame) -> DataFrame:
     )
 
 
-def approx_signup_cohorts(dim_patient: DataFrame, dim_appointment: DataFrame, fact: DataFrame) -> DataFrame:
+def approx_signup_cohorts(dim_patient: DataFrame, dim_appointment: DataFrame) -> DataFrame:
     """Birth-month cohorts: estimated patients, exact fact rows, and their ratio."""
-    per_patient = patient_treatment_counts(dim_appointment, fact)
+    per_patient = patient_treatment_counts(dim_appointment)
     cohorts = (
         dim_patient.select("patient_id", "signup_month")
         .join(per_patient, "patient_id", "left")
@@ -66,21 +66,15 @@ def approx_signup_cohorts(dim_patient: DataFrame, dim_appointment: DataFrame, fa
     )
 
 
-def approx_top_doctors(dim_appointment: DataFrame, fact: DataFrame, share: float = 0.01) -> DataFrame:
-    """Doctors whose visits hold at least ``share`` of all fact rows.
+def approx_top_doctors(dim_appointment: DataFrame, share: float = 0.01) -> DataFrame:
+    """Doctors whose visits hold at least ``share`` of all treatments.
 
-    Counts come from a partially aggregated ``groupBy``: per visit, then per
-    doctor. That costs no more than a sketch would in Spark and makes the
-    count error zero, inside the allowed ``0.001 * n``.
+    Counts are added up from the visits. That costs no more than a sketch would in Spark
+    and makes the count error zero, inside the allowed ``0.001 * n``.
     """
-    per_visit = fact_per_visit(fact).select("appointment_id", "fact_rows")
-    per_doctor = (
-        dim_appointment.select("appointment_id", "doctor_id")
-        .join(per_visit, "appointment_id")
-        .groupBy("doctor_id")
-        .agg(F.sum("fact_rows").alias("n_doctor"))
-    )
-    total = fact.agg(F.count(F.lit(1)).alias("n_all"))
+    given = dim_appointment.where(F.col("treatment_count") > 0)
+    per_doctor = given.groupBy("doctor_id").agg(F.sum("treatment_count").alias("n_doctor"))
+    total = given.agg(F.sum("treatment_count").alias("n_all"))
     return (
         per_doctor.crossJoin(F.broadcast(total))
         .where(F.col("n_doctor") >= F.lit(share) * F.col("n_all"))

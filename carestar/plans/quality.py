@@ -164,12 +164,6 @@ def check_visit_durations(dim_appointment: DataFrame) -> DataFrame:
     return dim_appointment.agg(F.count_if(d.isNull() | (d <= 0)).alias("invalid_duration_count"))
 
 
-def _constraint_row(table: str, name: str, violations: DataFrame) -> DataFrame:
-    return violations.select(
-        F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), F.col("v").cast("bigint").alias("violations")
-    )
-
-
 def _is_blank(df: DataFrame, column: str) -> Column:
     c = F.col(column)
     if dict(df.dtypes)[column] == "string":
@@ -185,27 +179,27 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     counts null values, and for text also values that are blank after
     trimming, since a CSV load turns those into null.
     """
-    rows = []
-    for table, col in PRIMARY_KEYS:
+    parts = []
+    for table, key in PRIMARY_KEYS:
+        # One pass per table: rows are counted per key, and with them those that lack a value.
         df = tables[table]
-        nulls = df.agg(F.count_if(F.col(col).isNull()).alias("nulls"))
-        repeated = (
-            df.where(F.col(col).isNotNull())
-            .groupBy(col)
-            .agg(_count().alias("k"))
-            .where(F.col("k") > 1)
-            .agg(F.coalesce(F.sum("k"), F.lit(0)).alias("rep"))
+        required = [c for t, c in NOT_NULL if t == table]
+        per_key = df.groupBy(key).agg(_count().alias("k"), *[F.count_if(_is_blank(df, c)).alias(f"blank_{c}") for c in required])
+        found = per_key.agg(
+            F.sum(F.when(F.col(key).isNull() | (F.col("k") > 1), F.col("k")).otherwise(0)).alias("keys"),
+            *[F.sum(f"blank_{c}").alias(f"blank_{c}") for c in required],
         )
-        rows.append(_constraint_row(table, f"pk:{table}.{col}", nulls.crossJoin(repeated).select((F.col("nulls") + F.col("rep")).alias("v"))))
+        named = [(f"pk:{table}.{key}", "keys"), *[(f"not_null:{table}.{c}", f"blank_{c}") for c in required]]
+        rows = F.array(*[F.struct(F.lit(name).alias("constraint_name"), F.col(c).alias("v")) for name, c in named])
+        parts.append(found.select(F.lit(table).alias("table_name"), F.inline(rows)))
     for table, col, parent, pcol in FOREIGN_KEYS:
         child = tables[table].where(F.col(col).isNotNull()).select(col)
         keys = tables[parent].select(F.col(pcol).alias(col)).where(F.col(col).isNotNull())
         missing = child.join(keys, col, "left_anti").agg(_count().alias("v"))
-        rows.append(_constraint_row(table, f"fk:{table}.{col}", missing))
-    for table, col in NOT_NULL:
-        df = tables[table]
-        rows.append(_constraint_row(table, f"not_null:{table}.{col}", df.agg(F.count_if(_is_blank(df, col)).alias("v"))))
-    return reduce(DataFrame.unionByName, rows)
+        parts.append(missing.select(F.lit(table).alias("table_name"), F.lit(f"fk:{table}.{col}").alias("constraint_name"), "v"))
+    return reduce(DataFrame.unionByName, parts).select(
+        "table_name", "constraint_name", F.coalesce("v", F.lit(0)).cast("bigint").alias("violations")
+    )
 
 
 def check_row_reconciliation(metrics: DataFrame, dim_doctor: DataFrame, dim_appointment: DataFrame, fact: DataFrame) -> DataFrame:

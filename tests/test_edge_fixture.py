@@ -12,6 +12,7 @@ import io
 
 import pytest
 
+from carestar.functions.text import normalize_name
 from carestar.plans import analytics, quality
 from carestar.plans.star import build_star
 
@@ -161,9 +162,9 @@ def test_reporting_queries(star):
     ]
     assert [r.appointment_id for r in analytics.overlapping_appointments(patients, visits).collect()] == [11]
     assert [tuple(r) for r in analytics.frequent_visit_months(visits).collect()] == [(1, "2025-01", 4)]
-    assert [tuple(r) for r in analytics.treatments_per_doctor(doctors, visits, fact).collect()] == [(7, "Doctor 7", 4)]
+    assert [tuple(r) for r in analytics.treatments_per_doctor(doctors, visits).collect()] == [(7, "Doctor 7", 4)]
     assert [r.treatment_id for r in analytics.treatment_cost_outliers(fact).collect()] == [100]
-    assert [tuple(r) for r in analytics.signup_cohorts(patients, visits, fact).collect()] == [
+    assert [tuple(r) for r in analytics.signup_cohorts(patients, visits).collect()] == [
         ("1975-06", 1, 1, 1.0),
         ("1980-01", 2, 3, 1.5),
         ("2001-12", 1, 0, 0.0),
@@ -193,3 +194,9 @@ def test_checks_pass_on_built_star_and_fire_on_broken_tables(spark, star):
     assert got["fk:fact_treatment.appointment_id"] == 4
     assert got["not_null:dim_patient.patient_name"] == 0
     assert len(got) == 13
+
+
+def test_simple_case_mappings_of_names(spark):
+    # Made-up names whose full case mappings look at neighbours or change the length.
+    names = spark.createDataFrame([("ΝΙΚΟΣ ΣΟΦΟΣ",), ("İPEK",), ("straße",)], "name string")
+    assert [r[0] for r in names.select(normalize_name("name")).collect()] == ["Νικοσ Σοφοσ", "İpek", "Straße"]
