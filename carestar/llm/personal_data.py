@@ -133,6 +133,15 @@ SCORED_KINDS = (
         0.3,
         "ssn|social|security|tax",
     ),
+    # Keys, tokens and passwords: long runs with letters and at least three digits, named as such nearby.
+    Kind(
+        "secret",
+        "[A-Za-z0-9+/_-]{16}",
+        r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_-]*+[A-Za-z])(?=(?:[A-Za-z+/_-]*+[0-9]){3})[A-Za-z0-9+/_-]{16,}+={0,2}+",
+        None,
+        0.3,
+        "token|secret|password|passwd|credentials?|(?:api|access|private|secret)[ _-]?key",
+    ),
 )
 
 
