@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -37,9 +38,11 @@ from ..sources.raw import read_table
 from .text import ShingleHasher
 
 #: Every document whose hash is 0 modulo this counts towards the order of shingles.
-ORDER_SAMPLE = 8
+ORDER_SAMPLE = 16
 #: At most so many shingles are put last, the most frequent ones: 8 MB for each task.
 ORDER_SIZE = 1_000_000
+#: Columns are named by so many bits of their shingle's hash. Two shingles in one column cost time, never a link.
+COLUMN_BITS = 48
 #: Columns with at most so many rows give pairs of rows.
 PAIRED_ROWS = 64
 #: Bins of the histogram that bounds how many shingles two documents can share.
@@ -50,26 +53,30 @@ BLOCK_ROWS, BLOCK_COLUMNS = 1024, 4096
 PIVOTS = 8
 
 
+def _column_names(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COLUMN_BITS)).view(np.int64)
+
+
 def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the shingles that two or more of the sampled documents hold, and how many hold each."""
+    """Sorted columns that two or more of the sampled documents hold, and how many hold each."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(width)
         for batch in batches:
             found = [hasher(t) for t in batch.column(0).to_pylist()]
-            yield pa.record_batch([pa.array(np.concatenate([*found, np.empty(0, np.uint64)]).view(np.int64))], ["shingle"])
+            yield pa.record_batch([pa.array(_column_names(np.concatenate([*found, np.empty(0, np.uint64)])))], ["shingle"])
 
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ORDER_SAMPLE)) == 0).select("text")
     counts = sample.mapInArrow(hashed, "shingle long").groupBy("shingle").count().where("count > 1")
     top = counts.orderBy(F.desc("count"), "shingle").limit(ORDER_SIZE).toArrow()
-    shingles, times = top.column(0).to_numpy().view(np.uint64), top.column(1).to_numpy()
+    shingles, times = top.column(0).to_numpy(), top.column(1).to_numpy()
     order = np.argsort(shingles)
-    return shingles[order], times[order]
+    return shingles[order], times[order].astype(np.int32)
 
 
-def _describe(docs: DataFrame, width: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: size and digest of its shingle set, and the columns that look for partners."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    shared = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, width))
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, (last, times) = ShingleHasher(width), shared.value
@@ -82,16 +89,17 @@ def _describe(docs: DataFrame, width: int, percent: int, common: tuple[np.ndarra
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if n else None)
                 bins.append(np.minimum(np.bincount((s & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes())
                 wanted = n - -(-percent * n // 100) + 1 if n else 0
+                names = _column_names(s)
                 if len(last):
-                    at = np.minimum(np.searchsorted(last, s), len(last) - 1)
-                    is_common = last[at] == s
-                    first = s[~is_common][:wanted]
-                    rest = s[is_common][np.argsort(times[at[is_common]], kind="stable")]
-                    often.append(rest[: wanted - len(first)].view(np.int64))
+                    at = np.minimum(np.searchsorted(last, names), len(last) - 1)
+                    is_common = last[at] == names
+                    first = names[~is_common][:wanted]
+                    rest = names[is_common][np.argsort(times[at[is_common]], kind="stable")]
+                    often.append(rest[: wanted - len(first)])
                 else:
-                    first = s[:wanted]
+                    first = names[:wanted]
                     often.append(np.empty(0, np.int64))
-                rare.append(first.view(np.int64))
+                rare.append(first)
             yield pa.record_batch(
                 {
                     "doc_id": batch.column(0),
@@ -103,9 +111,10 @@ def _describe(docs: DataFrame, width: int, percent: int, common: tuple[np.ndarra
                 }
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        described, "doc_id long, n_shingles long, digest binary, bins binary, rare array<long>, often array<long>"
-    )
+    columns = "doc_id long, n_shingles long, digest binary, bins binary, rare array<long>, often array<long>"
+    found = materialize(docs.select("doc_id", "text").mapInArrow(described, columns), "shingles")
+    shared.destroy()
+    return found
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -137,42 +146,45 @@ def _may_link(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame
     return pairs.join(bins, "doc_id").join(others, "first").mapInArrow(bounded, "doc_id long, first long")
 
 
-def _columns(described: DataFrame) -> DataFrame:
-    """The rare partner-seeking columns that two or more documents share: ``doc_id, n, shingle, held, first``."""
-    column = Window.partitionBy("shingle")
-    return materialize(
-        described.select("doc_id", F.col("n_shingles").alias("n"), F.explode("rare").alias("shingle"))
-        .withColumns({"held": F.count("*").over(column), "first": F.min("doc_id").over(column)})
-        .where("held > 1"),
-        "columns",
-    )
-
+def _meetings(described: DataFrame, percent: int) -> DataFrame:
+    """Documents that share a rare partner-seeking column: ``doc_id, first, is_long``, with ``first`` below ``doc_id``.
 
-def _clusters(described: DataFrame, columns: DataFrame) -> DataFrame:
+    Columns with few rows give all pairs of similar size; every row of a long column meets its first one.
+    """
+    column = Window.partitionBy("shingle").orderBy("doc_id")
+    whole = column.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = column.rowsBetween(1 - PAIRED_ROWS, -1)
+    rows = described.select("doc_id", F.col("n_shingles").alias("n"), F.explode("rare").alias("shingle"))
+    rows = rows.withColumns({"held": F.count("*").over(whole), "lowest": F.min("doc_id").over(whole)}).where("held > 1")
+    is_long = F.col("held") > PAIRED_ROWS
+    rows = rows.withColumn("others", F.collect_list(F.when(~is_long, F.struct("doc_id", "n"))).over(before))
+    similar = F.filter("others", lambda o: F.least(o["n"], F.col("n")) * 100 >= F.greatest(o["n"], F.col("n")) * percent)
+    met = F.when(is_long, F.array("lowest")).otherwise(F.transform(similar, lambda o: o["doc_id"]))
+    pairs = rows.select("doc_id", F.explode(met).alias("first"), is_long.alias("is_long"))
+    return materialize(pairs.where("doc_id > first").distinct(), "meetings")
+
+
+def _clusters(described: DataFrame, meetings: DataFrame) -> DataFrame:
     """``doc_id, cluster`` of documents in columns with many rows; those that share such a column are in one cluster."""
-    long = columns.where((F.col("held") > PAIRED_ROWS) & (F.col("doc_id") > F.col("first"))).select("doc_id", "first")
-    # Common shingles may be in any share of the documents: aggregated first, then joined back.
+    # Any share of the documents may hold a common shingle, so its rows stay where they are and look up
+    # the first one. There are at most ORDER_SIZE common shingles.
     often = described.select("doc_id", F.explode("often").alias("shingle"))
     first = often.groupBy("shingle").agg(F.min("doc_id").alias("first"))
-    often = often.join(first, "shingle").select("doc_id", "first").where("doc_id > first")
-    found = connected_components(long.union(often), "doc_id", "first")
+    often = often.join(F.broadcast(first), "shingle").select("doc_id", "first").where("doc_id > first")
+    found = connected_components(meetings.where("is_long").select("doc_id", "first").union(often), "doc_id", "first")
     return found.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
 
 
-def _pairs(described: DataFrame, columns: DataFrame, clusters: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+def _pairs(described: DataFrame, meetings: DataFrame, clusters: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(doc_id, first)`` that share a column with few rows, may be similar and are not in one cluster.
 
     Copies are left out: the first document of their set has the same columns.
     """
-    short = columns.where(F.col("held") <= PAIRED_ROWS).select("shingle", "doc_id", "n")
-    lower = short.select("shingle", F.col("doc_id").alias("first"), F.col("n").alias("first_n"))
-    similar_size = F.least("n", "first_n") * 100 >= F.greatest("n", "first_n") * percent
-    pairs = short.join(lower, "shingle").where((F.col("doc_id") > F.col("first")) & similar_size)
     known = clusters.withColumn("copy", F.lit(False)).union(copies.select("doc_id", F.lit(None), F.lit(True)))
     known = known.groupBy("doc_id").agg(F.max("cluster").alias("cluster"), F.max("copy").alias("copy"))
     pairs = (
-        pairs.select("doc_id", "first")
-        .distinct()
+        meetings.where("NOT is_long")
+        .select("doc_id", "first")
         .join(known, "doc_id", "left")
         .join(known.toDF("first", "first_cluster", "first_copy"), "first", "left")
         .where(~F.coalesce("copy", F.lit(False)) & ~F.coalesce("first_copy", F.lit(False)))
@@ -181,11 +193,33 @@ def _pairs(described: DataFrame, columns: DataFrame, clusters: DataFrame, copies
     return materialize(_may_link(pairs.select("doc_id", "first"), described, percent), "pairs")
 
 
+def _packed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` with the texts compressed one by one, as they are sent once for each pair and block."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor()
+        for batch in batches:
+            texts = [compressor.compress(t.as_py().encode()) for t in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+    return docs.select("doc_id", "text").where("text IS NOT NULL").mapInArrow(packed, "doc_id long, text binary")
+
+
+class _PackedHasher:
+    """Shingles of a compressed text."""
+
+    def __init__(self, width: int) -> None:
+        self._hasher, self._open = ShingleHasher(width), zstandard.ZstdDecompressor()
+
+    def __call__(self, text: bytes) -> np.ndarray:
+        return self._hasher(self._open.decompress(text).decode())
+
+
 def _pair_links(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``(a, b)``: those of ``pairs`` whose entry in the product reaches the bound of their sizes."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = ShingleHasher(width)
+        hasher = _PackedHasher(width)
         held, row = None, None
         for batch in batches:
             keep = []
@@ -240,7 +274,7 @@ def _multiply(docs: DataFrame, blocks: DataFrame, width: int, percent: int) -> D
     """Links ``(cluster, a, b)`` among the documents of each block, given as ``doc_id, cluster, upper, lower``."""
 
     def multiply(block: pa.Table) -> pa.Table:
-        hasher = ShingleHasher(width)
+        hasher = _PackedHasher(width)
         ids = block.column("doc_id").to_numpy()
         group, _ = linked_groups([hasher(t) for t in block.column("text").to_pylist()], percent)
         moved = group != np.arange(len(ids))
@@ -310,18 +344,18 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     nothing. Rows that repeat a ``doc_id`` count as one document. A null ``doc_id`` is linked with
     nothing and has no component.
     """
-    described = materialize(_describe(docs, width, percent, _common_shingles(docs, width)), "shingles")
+    described = _describe(docs, width, percent)
     named = described.where(F.col("doc_id").isNotNull())
     sets = named.where("n_shingles > 0").select("doc_id", "digest")
     first_of_set = sets.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = materialize(sets.join(first_of_set, "digest").where("doc_id > first").select("doc_id", "first"), "copies")
-    columns = _columns(named)
-    clusters = _clusters(named, columns)
-    pairs = _pairs(named, columns, clusters, copies, percent)
+    meetings = _meetings(named, percent)
+    clusters = _clusters(named, meetings)
+    pairs = _pairs(named, meetings, clusters, copies, percent)
     # Copies of a set stand behind its first document, which alone takes part in the product.
     rows = clusters.join(copies, "doc_id", "left_anti")
     involved = rows.select("doc_id").union(pairs.select("doc_id")).union(pairs.select("first")).distinct()
-    texts = materialize(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi"), "texts")
+    texts = materialize(_packed_texts(docs.join(involved, "doc_id", "left_semi")), "texts")
     links = _block_links(texts, rows, width, percent).union(_pair_links(texts, pairs, width, percent))
     links = links.union(copies.select("doc_id", "first"))
     groups = connected_components(links).select(F.col("node").alias("doc_id"), "component")
