@@ -119,9 +119,11 @@ class QualityModel:
 def _log_count_ratio(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     ratio = np.zeros(1 << FEATURE_BITS)
     for label, sign in ((1, 1), (0, -1)):
-        own = [r for r, y in zip(rows, labels) if y == label]
-        counts = 1 + np.bincount(np.concatenate([*own, np.empty(0, np.int32)]), minlength=1 << FEATURE_BITS)
-        ratio += sign * np.log(counts / (len(own) + 2))
+        counts = np.ones(1 << FEATURE_BITS)
+        for row, own in zip(rows, labels):
+            if own == label:
+                counts[row] += 1
+        ratio += sign * np.log(counts / ((labels == label).sum() + 2))
     ratio[0] = 1
     return ratio
 
@@ -129,16 +131,17 @@ def _log_count_ratio(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 def _descend(rows: list[np.ndarray], labels: np.ndarray, ratio: np.ndarray, cost: float, rounds: int) -> np.ndarray:
     """Weights of the hinge-loss model, one dual variable per row, each step solved exactly."""
     signs, alpha, weights = 2 * labels - 1, np.zeros(len(rows)), np.zeros(len(ratio))
-    scaled = [ratio[r] / np.sqrt(len(r)) for r in rows]
-    norms = np.array([s @ s for s in scaled])
+    # Scaled rows are worked out when needed: kept, they would take twice the memory of all features.
+    norms = np.array([ratio[r] @ ratio[r] / len(r) for r in rows])
     order = np.random.default_rng(3)
     for _ in range(rounds):
         moved = 0.0
         for i in order.permutation(len(rows)):
-            slack = signs[i] * (weights[rows[i]] @ scaled[i]) - 1
+            scaled = ratio[rows[i]] / np.sqrt(len(rows[i]))
+            slack = signs[i] * (weights[rows[i]] @ scaled) - 1
             new = min(max(alpha[i] - slack / max(norms[i], 1e-12), 0), cost)
             if new != alpha[i]:
-                weights[rows[i]] += (new - alpha[i]) * signs[i] * scaled[i]
+                weights[rows[i]] += (new - alpha[i]) * signs[i] * scaled
                 moved = max(moved, abs(new - alpha[i]))
                 alpha[i] = new
         if moved < 1e-3 * cost:
@@ -198,8 +201,12 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qual
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.binary())], ["doc_id", "quality", "features"])
 
     texts = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", F.col("quality").cast("int"), "text")
-    found = texts.mapInArrow(described, "doc_id long, quality int, features binary").toArrow().sort_by([("doc_id", "ascending"), ("features", "ascending")])
-    return fit([np.frombuffer(f, np.int32) for f in found.column("features").to_pylist()], found.column("quality").to_numpy())
+    found = texts.mapInArrow(described, "doc_id long, quality int, features binary").toArrow()
+    # The features stay where Arrow has put them; only views of them are put in order.
+    views = [np.frombuffer(f.as_buffer(), np.int32) for f in found.column("features")]
+    ids, quality = found.column("doc_id").to_pylist(), found.column("quality").to_numpy()
+    order = sorted(range(len(views)), key=lambda i: (ids[i], zlib.crc32(views[i])))
+    return fit([views[i] for i in order], quality[order])
 
 
 def score_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
