@@ -127,13 +127,12 @@ def mixture(docs: DataFrame, seed: int = 8, **targets) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, seed: int = 8, **targets) -> DataFrame:
-    """The documents of the mix with the columns of ``docs``; one taken twice has two rows."""
+    """The documents of the mix with the columns of ``docs``, whatever their names; one taken twice has two rows."""
     plan = plan_mixture(_sizes(docs, seed), **targets)
-    plan = plan.select("source", "copies", "threshold").withColumnsRenamed({c: f"mix_{c}" for c in ("source", "copies", "threshold")})
-    times = F.col("mix_copies") + (_position(seed) < F.col("mix_threshold")).cast("long")
-    mixed = docs.join(plan, F.col("source").eqNullSafe(F.col("mix_source")))
-    repeated = mixed.withColumn("mix_times", times).where("mix_times > 0")
-    return repeated.withColumn("mix_turn", F.explode(F.sequence(F.lit(1).cast("long"), "mix_times"))).select(*docs.columns)
+    rows = docs.select("source", _position(seed).alias("position"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    taken = _with_times(rows, plan).where("times > 0")
+    repeated = taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+    return repeated.select("row.*")
 
 
 def document_mixture(spark: SparkSession, source: str) -> DataFrame:
