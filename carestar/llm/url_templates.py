@@ -3,8 +3,9 @@
 Addresses that a rule covers are labelled examples for the others. Per host, a tree of path segments
 is grown level by level. A segment keeps a branch of its own only where it is frequent and its share of
 blocked examples differs from that of its siblings; all others, ids and slugs among them, merge into
-a wildcard branch. The tree grows until no branch can split any more. A template, a way from the root to a leaf, is rejected if its smoothed share of
-blocked examples is too high.
+a wildcard branch. The tree grows until no branch can split any more. A template, a way from the root
+to a leaf, is rejected if its smoothed share of blocked examples is too high. Where a template has too
+few examples, the nearest branch above it that has enough decides, at last its host as a whole.
 """
 
 from __future__ import annotations
@@ -77,23 +78,31 @@ def _levels_needed(paths: DataFrame, segments: Column, levels: int) -> int:
     return frequent.agg(F.coalesce(F.max("level") + 1, F.lit(levels))).first()[0]
 
 
+def _with_shares(grown: DataFrame) -> DataFrame:
+    """Update ``blocked_share`` of all addresses whose branch has examples enough for a share of its own."""
+    branches = grown.groupBy("host", "template").agg(F.sum("examples").alias("n"), F.sum("blocked").alias("b"))
+    share = (F.col("b") + PRIOR_EXAMPLES * F.col("overall")) / (F.col("n") + PRIOR_EXAMPLES)
+    enough = branches.where(F.col("n") >= MIN_EXAMPLES)
+    updated = F.coalesce(share, F.col("blocked_share"))
+    return grown.join(enough, ["host", "template"], "left").withColumn("blocked_share", updated).drop("n", "b")
+
+
 def path_templates(paths: DataFrame, levels: int = LEVELS) -> DataFrame:
     """Add ``template`` and ``blocked_share`` to ``paths`` (``host, path, examples, blocked``, one row per address).
 
     The templates have at least ``levels`` levels.
     """
-    grown = paths.withColumn("template", F.lit(""))
+    overall = paths.agg(((F.sum("blocked") + 0.5) / (F.sum("examples") + 1)).alias("overall"))
+    grown = paths.crossJoin(F.broadcast(overall)).withColumns({"template": F.lit(""), "blocked_share": F.col("overall")})
+    grown = _with_shares(grown)
     segments = F.split(F.regexp_replace("path", r"\A/|\.[a-z]+\z|/\z", ""), "/")
     for level in range(_levels_needed(paths, segments, levels)):
         here = grown.withColumn("segment", F.nullif(F.get(segments, F.lit(level)), F.lit("")))
         branch = F.when(F.col("segment").isNull(), "").when(F.col("own"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         joined = here.join(_own_branches(here), ["host", "template", "segment"], "left")
-        grown = materialize(joined.withColumn("template", F.concat("template", branch)).drop("segment", "own"), "templates")
-    overall = grown.agg(((F.sum("blocked") + 0.5) / (F.sum("examples") + 1)).alias("overall"))
-    leaves = grown.groupBy("host", "template").agg(F.sum("examples").alias("n"), F.sum("blocked").alias("b"))
-    share = (F.col("b") + PRIOR_EXAMPLES * F.col("overall")) / (F.col("n") + PRIOR_EXAMPLES)
-    leaves = leaves.crossJoin(F.broadcast(overall)).select("host", "template", share.alias("blocked_share"))
-    return grown.join(leaves, ["host", "template"])
+        joined = joined.withColumn("template", F.concat("template", branch)).drop("segment", "own")
+        grown = materialize(_with_shares(joined), "templates")
+    return grown
 
 
 def judge_urls(pages: DataFrame, rules: tuple = RULES, levels: int = LEVELS) -> DataFrame:

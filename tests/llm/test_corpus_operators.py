@@ -273,6 +273,28 @@ def test_addresses_are_told_apart_by_deep_segments(spark):
     assert sorted((r.path, r.verdict) for r in got.collect()) == [("/a/b/c/d/bad/7", "block"), ("/a/b/c/d/good/7", "allow")]
 
 
+def test_templates_without_examples_follow_their_host(spark):
+    urls = [f"http://bad.com/de/{i}" for i in range(8)] + ["http://bad.com/fr/1", "http://bad.com/en/5", "http://bad.com/"]
+    urls += [f"http://good.com/fr/{i}" for i in range(8)] + ["http://good.com/en/5", "http://new.net/en/5", None]
+    judged = url_templates.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    found = {urls[r.page_id]: r.verdict for r in judged.collect() if r.rule is None}
+    assert found == {
+        "http://bad.com/en/5": "block", "http://bad.com/": "block",
+        "http://good.com/en/5": "allow", "http://new.net/en/5": "allow", None: "allow",
+    }
+
+
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    docs = spark.range(200).selectExpr(
+        "id AS doc_id", "'one two' AS text", "if(id % 3 = 0, null, 'a') AS source",
+        "id AS times", "id AS row", "id AS threshold", "id AS position", "id AS `a.b`",
+    )
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    rows = mixed.collect()
+    assert rows and all(r.times == r.row == r.threshold == r.position == r["a.b"] == r.doc_id for r in rows)
+
+
 def test_classifier_separates_held_out_documents(spark, data_dir):
     r = quality_classifier.document_quality(spark, f"{data_dir}/sf0.01")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
