@@ -97,6 +97,20 @@ def test_gold_load_rejects_overflow(spark, scratch_dir):
     }
 
 
+def test_gold_load_keeps_visit_totals_below_ten_billion(spark, scratch_dir):
+    silver = os.path.join(scratch_dir, "silver")
+    for name, sql_row in {
+        "dim_patient": "select 1L as patient_id",
+        "dim_doctor": "select 7L as doctor_id",
+        "dim_appointment": "select 1L as appointment_id, 9999999999.5d as total_treatment_cost, 150833100.0d as total_treatment_duration",
+        "fact_treatment": "select 1L as treatment_id",
+    }.items():
+        spark.sql(sql_row).write.options(**warehouse.CSV_OPTIONS).csv(f"{silver}/{name}")
+    warehouse.load_by_name(spark, silver, os.path.join(scratch_dir, "gold"))
+    row = spark.read.parquet(os.path.join(scratch_dir, "gold", "dim_appointment")).first()
+    assert (str(row.total_treatment_cost), str(row.total_treatment_duration)) == ("9999999999.50", "150833100.00")
+
+
 def test_gold_load_rounds_half_away_from_zero(spark, scratch_dir):
     silver = os.path.join(scratch_dir, "silver")
     spark.sql("select 1L as patient_id, 'A' as patient_name").write.options(**warehouse.CSV_OPTIONS).csv(f"{silver}/dim_patient")
