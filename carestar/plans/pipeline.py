@@ -62,7 +62,7 @@ def write_counted(df: DataFrame, uri: str, **counters: Column) -> tuple[DataFram
     return df.sparkSession.read.schema(df.schema).parquet(uri), seen.get
 
 
-def _clean_tables(typed: dict[str, DataFrame], base: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
+def write_clean_tables(typed: dict[str, DataFrame], base: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Write the clean tables, each row marked with ``lost``: null if the row enters the star.
 
     Else ``lost`` tells why not: ``orphan`` for rows whose parent does not exist, ``cascaded`` for
@@ -140,7 +140,7 @@ def star_schema_build(
     invalid = [(t, r, seen[r]) for t, (_, seen) in written.items() for r in REASONS[t] if seen[r]]
     invalid_report = spark.createDataFrame(invalid, "table_name string, reason string, invalid_rows bigint")
     (clean, counters), repeated, _ = run_together(
-        lambda: _clean_tables(typed, f"{base}/clean"),
+        lambda: write_clean_tables(typed, f"{base}/clean"),
         lambda: _repeated_rows(typed),
         lambda: write_report(invalid_report, f"{base}/reports/invalid_records"),
     )
