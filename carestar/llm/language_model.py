@@ -4,7 +4,7 @@ The model has two parts that share one probability:
 
 - A gated recurrent network (``gated_network``) predicts the next of the most frequent words, or
   that a rarer word follows. Tasks train it side by side, each on its own texts, and their weights are
-  averaged. It reads every eighth training document, so what it learns from grows with the corpus.
+  averaged. It reads every training document once.
 - A rarer word gets its smoothed share of all rarer words. Counts cover all training documents.
 
 Counts of the most frequent words go to every task; that list has a fixed length. Words beyond it
@@ -31,8 +31,8 @@ from .gated_network import CLASSES, MEMBERS, Trainer, Weights, log_probabilities
 END = "\n"
 #: Words whose counts every task holds: a few MB.
 LISTED = 100_000
-#: The network learns from one training document in so many, in rounds with an average after each.
-LEARNS_FROM, ROUNDS = 8, 2
+#: The training documents are dealt over so many rounds, with an average of the weights after each.
+ROUNDS = 2
 #: Words that a task gathers before the network reads them.
 GATHERED = 2_000_000
 # Words the network knows by themselves; its word 0 stands for all others.
@@ -206,7 +206,7 @@ def language_scores(docs: DataFrame, trains: Column) -> DataFrame:
     counts = materialize(count_words(learning), "word-counts")
     vocabulary = Vocabulary(counts)
     weights = start_weights(vocabulary.network_counts())
-    turn = F.pmod(F.xxhash64("doc_id"), F.lit(LEARNS_FROM * ROUNDS))
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS))
     for i in range(ROUNDS):
         weights = _trained(learning.where(turn == i), vocabulary, weights)
 

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carestar.llm import gated_network, spelling, vector_codes
+from carestar.llm import gated_network, language_model, spelling, vector_codes
 from carestar.llm.language_model import language_scores
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "ONE One", "x " * 5000, "naïve 日本語 text", "y" * 100_000]
@@ -181,3 +181,16 @@ def test_words_over_slices_of_long_texts(monkeypatch):
     monkeypatch.setattr(spelling, "_SLICE", 10)
     text = "short words and one-averyveryverylongword1x"
     assert [w for words in spelling.runs_of(text) for w in words] == ["short", "words", "and", "one", "averyveryverylongword", "x"]
+
+
+def test_network_learns_from_every_training_document(spark, monkeypatch):
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat('word', id % 7, ' of a text') AS text")
+    read = []
+
+    def record(texts, vocabulary, weights):
+        read.extend(r.doc_id for r in texts.collect())
+        return weights
+
+    monkeypatch.setattr(language_model, "_trained", record)
+    language_scores(docs, F.col("doc_id") % 5 != 1)
+    assert sorted(read) == [i for i in range(200) if i % 5 != 1]
