@@ -154,3 +154,18 @@ def test_ages(spark):
     frame = spark.createDataFrame(cases, "born string, day string, age int")
     years = extract.full_years(F.col("born").cast("date"), F.col("day").cast("date"))
     assert frame.where(~years.eqNullSafe(F.col("age"))).count() == 0
+
+
+def test_written_star_cleans_each_raw_row_once(spark, data_dir):
+    tables = read_intake(spark, os.path.join(data_dir, "sf0.001"))
+    rows, read = tables["treatments"].count(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    tables["treatments"] = tables["treatments"].mapInArrow(counted, tables["treatments"].schema)
+    jobs._written_star(tables, "counted")
+    # Once for the clean table and once for the latest time of intake.
+    assert read.value <= 2 * rows
