@@ -8,7 +8,7 @@ reductions keep the product small.
    first ``m - ceil(t*m) + 1`` and ``n - ceil(t*n) + 1`` shingles, whatever the common order. Only
    those columns look for partners. Shingles found often in a sample of the documents come last in
    that order; a poor sample costs time, never a link.
-2. *Rows.* Documents with equal sets are one row. Columns with few rows give pairs of rows; those
+2. *Rows.* Documents with equal sets are one row, before any column is looked at. Columns with few rows give pairs of rows; those
    that sizes or histograms of shingles rule out are dropped, and only the others get an entry of
    the product. Columns with many rows join them in clusters, outside of which their rows never meet.
 3. *Blocks.* A cluster is cut into blocks of rows. The product of a block accumulates overlap counts
@@ -26,6 +26,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,8 @@ ORDER_SIZE = 1_000_000
 COLUMN_BITS = 48
 #: Columns with at most so many rows give pairs of rows.
 PAIRED_ROWS = 64
+#: Bits of the map that tells which rows are needed: 8 MB for each task.
+NEEDED_BITS = 1 << 26
 #: Bins of the histogram that bounds how many shingles two documents can share.
 BINS = 256
 #: Rows of a block, and columns that one step of a block's product takes.
@@ -57,6 +60,26 @@ def _column_names(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COLUMN_BITS)).view(np.int64)
 
 
+def _needed_rows(rows: DataFrame, needed: DataFrame) -> DataFrame:
+    """``rows`` whose values are in ``needed`` in all its columns, and a few others that have the same hash.
+
+    The rows are looked up where they are, in a map of hashes, as a join might send all of them. Only
+    steps that the few others cost time, but change nothing, may follow.
+    """
+    bit = F.pmod(F.xxhash64(*needed.columns), F.lit(NEEDED_BITS))
+    words = needed.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word"))
+    words = words.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow()
+    found = np.zeros(NEEDED_BITS // 64, np.int64)
+    found[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(found)
+
+    def is_set(bits: pd.Series) -> pd.Series:
+        at = bits.to_numpy()
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return rows.where(F.pandas_udf(is_set, "boolean")(bit))
+
+
 def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted columns that two or more of the sampled documents hold, and how many hold each."""
 
@@ -141,9 +164,11 @@ def _may_link(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame
             keep = full | ((100 + percent) * most >= percent * total)
             yield batch.select(["doc_id", "first"]).filter(pa.array(keep))
 
-    bins = described.select("doc_id", F.col("n_shingles").alias("n"), "bins").dropDuplicates(["doc_id"])
+    bins = described.select("doc_id", F.col("n_shingles").alias("n"), "bins")
     others = bins.select(F.col("doc_id").alias("first"), F.col("n").alias("b_n"), F.col("bins").alias("b_bins"))
-    return pairs.join(bins, "doc_id").join(others, "first").mapInArrow(bounded, "doc_id long, first long")
+    kept = pairs.join(bins, "doc_id").join(others, "first").mapInArrow(bounded, "doc_id long, first long")
+    # An id with several texts gives its pair once for each.
+    return kept.distinct()
 
 
 def _meetings(described: DataFrame, percent: int) -> DataFrame:
@@ -175,19 +200,13 @@ def _clusters(described: DataFrame, meetings: DataFrame) -> DataFrame:
     return found.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
 
 
-def _pairs(described: DataFrame, meetings: DataFrame, clusters: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(doc_id, first)`` that share a column with few rows, may be similar and are not in one cluster.
-
-    Copies are left out: the first document of their set has the same columns.
-    """
-    known = clusters.withColumn("copy", F.lit(False)).union(copies.select("doc_id", F.lit(None), F.lit(True)))
-    known = known.groupBy("doc_id").agg(F.max("cluster").alias("cluster"), F.max("copy").alias("copy"))
+def _pairs(described: DataFrame, meetings: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(doc_id, first)`` that share a column with few rows, may be similar and are not in one cluster."""
     pairs = (
         meetings.where("NOT is_long")
         .select("doc_id", "first")
-        .join(known, "doc_id", "left")
-        .join(known.toDF("first", "first_cluster", "first_copy"), "first", "left")
-        .where(~F.coalesce("copy", F.lit(False)) & ~F.coalesce("first_copy", F.lit(False)))
+        .join(clusters, "doc_id", "left")
+        .join(clusters.toDF("first", "first_cluster"), "first", "left")
         .where(F.coalesce(F.col("cluster") != F.col("first_cluster"), F.lit(True)))
     )
     return materialize(_may_link(pairs.select("doc_id", "first"), described, percent), "pairs")
@@ -349,14 +368,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> Dat
     sets = named.where("n_shingles > 0").select("doc_id", "digest")
     first_of_set = sets.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = materialize(sets.join(first_of_set, "digest").where("doc_id > first").select("doc_id", "first"), "copies")
-    meetings = _meetings(named, percent)
-    clusters = _clusters(named, meetings)
-    pairs = _pairs(named, meetings, clusters, copies, percent)
-    # Copies of a set stand behind its first document, which alone takes part in the product.
-    rows = clusters.join(copies, "doc_id", "left_anti")
-    involved = rows.select("doc_id").union(pairs.select("doc_id")).union(pairs.select("first")).distinct()
-    texts = materialize(_packed_texts(docs.join(involved, "doc_id", "left_semi")), "texts")
-    links = _block_links(texts, rows, width, percent).union(_pair_links(texts, pairs, width, percent))
+    # Copies of a set stand behind its first document, which alone looks for partners.
+    rows = _needed_rows(named, first_of_set.select(F.col("first").alias("doc_id"), "digest"))
+    meetings = _meetings(rows, percent)
+    clusters = _clusters(rows, meetings)
+    pairs = _pairs(rows, meetings, clusters, percent)
+    involved = clusters.select("doc_id").union(pairs.select("doc_id")).union(pairs.select("first"))
+    texts = materialize(_packed_texts(_needed_rows(docs, involved)), "texts")
+    links = _block_links(texts, clusters, width, percent).union(_pair_links(texts, pairs, width, percent))
     links = links.union(copies.select("doc_id", "first"))
     groups = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     return described.join(groups, "doc_id", "left").select(

@@ -97,6 +97,46 @@ def test_a_chain_of_similar_documents_stays_whole_across_blocks(spark, monkeypat
     assert sorted(map(tuple, got)) == [(i, 56, 0) for i in range(60)]
 
 
+def _numbered(n, start=0):
+    """Made-up text of ``n`` different words."""
+    return " ".join(f"w{start + i}" for i in range(n))
+
+
+def test_copies_do_not_look_for_partners(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "ORDER_SAMPLE", 1 << 40)
+    seen, meetings = [], shingle_join._meetings
+    monkeypatch.setattr(shingle_join, "_meetings", lambda *a: seen.append(meetings(*a)) or seen[-1])
+    docs = spark.createDataFrame([(i, _numbered(40)) for i in range(30)], "doc_id long, text string")
+    assert {r.component_id for r in shingle_join.similar_documents(docs).collect()} == {0}
+    assert seen[0].count() == 0
+
+
+def test_every_text_of_a_repeated_id_finds_its_partners(spark):
+    copied, own = _numbered(40), _numbered(60, 100)
+    made = [(0, copied), (5, copied), (5, own), (9, own + " more")]
+    got = shingle_join.similar_documents(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 5: 0, 9: 0}
+
+
+def test_texts_are_looked_up_without_a_shuffle(spark, monkeypatch):
+    plans, materialize = {}, shingle_join.materialize
+
+    def watched(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().toString()
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(shingle_join, "materialize", watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        made = [(1, _numbered(40)), (2, _numbered(41)), (3, _numbered(40, 500))]
+        got = shingle_join.similar_documents(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 1, 3: 3}
+    assert "Exchange" not in plans["texts"]
+
+
 def test_token_counts_and_ids_equal_the_library(docs, rows, tokenizer_path, spark):
     library = Tokenizer.from_file(tokenizer_path)
     ids = [(i, t or "", library.encode(t or "", add_special_tokens=False).ids) for i, t, *_ in rows]
