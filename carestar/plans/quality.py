@@ -28,6 +28,16 @@ def _one_row(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.crossJoin(b), frames)
 
 
+def _row_digest(columns: list[str]) -> Column:
+    """128 bits of SHA-256 over all ``columns``, so that whole rows are compared without being sent.
+
+    Each value follows its length and null has a mark of its own, so different rows give different texts.
+    """
+    texts = [F.col(c).cast("string") for c in columns]
+    marked = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.substring(F.sha2(F.concat(*marked), 256), 1, 32))
+
+
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Profile each raw table before cleaning.
 
@@ -41,7 +51,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         absent = missing_columns(df, required)
         present = [c for c in required if c in df.columns]
         nulls = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in present], F.lit(0).cast("bigint"))
-        distinct_rows = F.count_distinct(F.struct(*[F.col(c) for c in present])) if present else F.lit(1)
+        distinct_rows = F.count_distinct(_row_digest(present)) if present else F.lit(1)
         parts.append(
             df.agg(
                 _count().alias("row_count"),

@@ -86,6 +86,17 @@ def test_quality_report(tables):
     assert got == {"patients": (8, 2, 0), "appointments": (10, 1, 0), "treatments": (10, 1, 1)}
 
 
+def test_quality_report_compares_rows_without_sending_them(spark, tables):
+    """Rows that differ only in where a value ends or is missing are no repeats."""
+    rows = [("ab", "c", None, "-"), ("a", "bc", None, "-"), ("a", "bc", "-", None), ("1:a", "", "", ""), ("a", "1:", "", "")]
+    made = spark.createDataFrame([*rows, rows[1]], "patient_id string, patient_name string, dob string, gender string")
+    report = quality.quality_report({**tables, "patients": made})
+    assert {r.table_name: r.duplicate_rows for r in report.collect()}["patients"] == 1
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    keys = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert keys and not any("struct" in line for line in keys)
+
+
 def test_run_metrics(tables, star):
     m = quality.run_metrics(tables, star).first().asDict()
     assert m == {
