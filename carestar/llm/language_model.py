@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from ..sources.raw import read_table
 from .gated_network import CLASSES, MEMBERS, Trainer, Weights, log_probabilities, start_weights
+from .text import few_rows
 
 #: Word that stands for the end of a text; real words hold no white space.
 END = "\n"
@@ -106,19 +107,12 @@ class Vocabulary:
         return np.where((numbers >= 0) & (numbers < _KNOWN), numbers + 1, 0)
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of few texts, so that their words never fill a task's memory."""
-    for batch in batches:
-        for first in range(0, len(batch), 256):
-            yield batch.slice(first, 256)
-
-
 def _trained(docs: DataFrame, vocabulary: Vocabulary, weights: Weights) -> Weights:
     """Train on all texts of ``docs``, each task from ``weights`` on, and average by words read."""
 
     def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, texts = Trainer(weights), []
-        for batch in _gather(batches):
+        for batch in few_rows(batches):
             texts += [vocabulary.network_ids(vocabulary.encode(t)[0]) for t in batch.column(0).to_pylist()]
             if sum(map(len, texts)) > GATHERED // 8:
                 trainer.read(texts)
@@ -180,7 +174,7 @@ def _score(vocabulary: Vocabulary, weights: Weights, batches: Iterator[pa.Record
         return pa.record_batch(columns)
 
     waiting, read, gathered = [], [], 0
-    for batch in _gather(batches):
+    for batch in few_rows(batches):
         waiting.append(batch.select(["row", "doc_id"]))
         read += [vocabulary.encode(text) for text in batch.column("text").to_pylist()]
         gathered += sum(len(numbers) for numbers, _ in read[-len(batch) :])

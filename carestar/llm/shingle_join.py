@@ -36,7 +36,7 @@ from pyspark.sql.window import Window
 from ..operators.components import connected_components
 from ..session import materialize
 from ..sources.raw import read_table
-from .text import ShingleHasher
+from .text import ShingleHasher, few_rows
 
 #: Every document whose hash is 0 modulo this counts towards the order of shingles.
 ORDER_SAMPLE = 16
@@ -85,7 +85,7 @@ def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(width)
-        for batch in batches:
+        for batch in few_rows(batches):
             found = [hasher(t) for t in batch.column(0).to_pylist()]
             yield pa.record_batch([pa.array(_column_names(np.concatenate([*found, np.empty(0, np.uint64)])))], ["shingle"])
 
@@ -103,7 +103,7 @@ def _describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, (last, times) = ShingleHasher(width), shared.value
-        for batch in batches:
+        for batch in few_rows(batches):
             sizes, digests, bins, rare, often = [], [], [], [], []
             for text in batch.column(1).to_pylist():
                 s = hasher(text)
@@ -217,7 +217,7 @@ def _packed_texts(docs: DataFrame) -> DataFrame:
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor()
-        for batch in batches:
+        for batch in few_rows(batches):
             texts = [compressor.compress(t.as_py().encode()) for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "text"])
 

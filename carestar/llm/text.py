@@ -6,7 +6,10 @@ Words are maximal runs of characters other than the ASCII white space ``\\x20``
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 #: ASCII white space, the only characters that separate words.
 SPACE = " \t\n\v\f\r"
@@ -14,6 +17,13 @@ SPACE = " \t\n\v\f\r"
 _MASK = (1 << 64) - 1
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], most: int = 256) -> Iterator[pa.RecordBatch]:
+    """Batches of at most so many rows, so that what is made of their texts never fills a task's memory."""
+    for batch in batches:
+        for first in range(0, len(batch), most):
+            yield batch.slice(first, most)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to ``n`` - 1, modulo 2 to the 64, by repeated doubling."""
     out = np.ones(1, np.uint64)

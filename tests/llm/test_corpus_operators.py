@@ -14,12 +14,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carestar.llm import compression_rules, decontamination, mixing, packed_ids, personal_data, quality_classifier
 from carestar.llm import shingle_join, token_counts, url_templates, warc
+from carestar.llm.text import few_rows
 from carestar.session import work_location
 
 DOCS = "doc_id long, text string, source string, score int"
@@ -368,3 +370,10 @@ def test_empty_tables_give_empty_results(none, tokenizer_path, spark):
         quality_classifier.score_documents(none, quality_classifier.train(none, labels)),
     ):
         assert result.count() == 0
+
+
+def test_texts_are_taken_in_small_batches_whatever_the_size_of_those_that_arrive():
+    batches = [pa.record_batch([pa.array(range(n))], ["doc_id"]) for n in (1000, 0, 3)]
+    cut = list(few_rows(iter(batches)))
+    assert max(map(len, cut)) == 256
+    assert [i for b in cut for i in b.column(0).to_pylist()] == [*range(1000), *range(3)]
