@@ -31,7 +31,7 @@ again changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from ..functions.timefn import ntz_literal
 from ..operators.dedupe import keep_first
 from ..schemas import SOURCE_ORDER, STAR_TABLES
-from ..session import checkpoint_root, path_exists
+from ..session import checkpoint_root, materialize, path_exists, run_together
 from ..sources.warehouse import append_audit_log, seed_audit_log
 from . import quality
 from .cleaning import COERCERS, KEYS, valid_rows
@@ -57,6 +57,8 @@ from .star import (
 
 DEFAULT_BUCKETS = 64
 TABLES = ("patients", "appointments", "treatments")
+#: The column of each table that leads from a changed row to its patient.
+LEADS_TO = {"patients": "patient_id", "appointments": "patient_id", "treatments": "appointment_id"}
 
 
 def _bucket(col: str, buckets: int) -> Column:
@@ -64,7 +66,8 @@ def _bucket(col: str, buckets: int) -> Column:
 
 
 def _overwrite_partitions(df: DataFrame, uri: str, by: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(uri)
+    # Rows are dealt by partition first, or every task would write a file into each of them.
+    df.hint("rebalance", by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(uri)
 
 
 class StarState:
@@ -104,39 +107,37 @@ class StarState:
         return {name: self.star_table(name).drop("_bucket") for name in STAR_TABLES}
 
 
-def _plan_merge(state: StarState, table: str, new_raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One table's clean rows after the batch in all touched buckets, its new winners and the replaced ones."""
-    key = KEYS[table]
-    candidates = keep_first(valid_rows(COERCERS[table](new_raw)), [key], list(SOURCE_ORDER)).withColumn(
-        "_bucket", _bucket(key, state.buckets)
-    )
-    stored = state.clean(table)
-    if stored is None:
-        merged = candidates.checkpoint()
-        return merged, merged.drop("_bucket"), merged.where(F.lit(False)).drop("_bucket")
-    touched = candidates.select("_bucket").distinct()
-    old = stored.join(F.broadcast(touched), "_bucket", "left_semi")
-    merged = keep_first(old.unionByName(candidates), [key], list(SOURCE_ORDER)).checkpoint()
-    row_id = [key, *SOURCE_ORDER]
-    won = merged.join(old.select(*row_id), row_id, "left_anti").drop("_bucket")
-    lost = old.join(merged.select(*row_id), row_id, "left_anti").drop("_bucket")
-    return merged, won, lost
+def _plan_merge(state: StarState, plan: str, table: str, delivered: DataFrame) -> DataFrame:
+    """Plan the merge of one table and return the batch's new raw rows.
+
+    Writes the table's clean rows after the batch in all touched buckets (``merged``), and where its
+    new winners and those they replace lead to (``changed``).
+    """
+    key, leads_to = KEYS[table], LEADS_TO[table]
+    done = state.processed_files()
+    if done is not None:
+        delivered = delivered.join(done.select("src_file").distinct(), "src_file", "left_anti")
+    new = materialize(delivered, "new-rows")
+    valid = valid_rows(COERCERS[table](new)).withColumn("_bucket", _bucket(key, state.buckets))
+    rows, stored = valid.withColumn("_is_new", F.lit(True)), state.clean(table)
+    if stored is not None:
+        old = stored.join(F.broadcast(valid.select("_bucket").distinct()), "_bucket", "left_semi")
+        rows = rows.unionByName(old.withColumn("_is_new", F.lit(False)))
+    keep_first(rows, [key], list(SOURCE_ORDER)).write.mode("overwrite").parquet(state.path(plan, table, "merged"))
+    won = state.spark.read.schema(rows.schema).parquet(state.path(plan, table, "merged")).where("_is_new")
+    changed = won.select(leads_to)
+    if stored is not None and leads_to != key:
+        changed = changed.unionByName(stored.join(won.select(key), key, "left_semi").select(leads_to))
+    changed.distinct().write.mode("overwrite").parquet(state.path(plan, table, "changed"))
+    return new
 
 
 def _batch_plan(state: StarState, batch: dict[str, DataFrame], batch_id: int) -> str:
     """Write what the batch changes, unless an earlier attempt has, and return the plan's folder."""
-    done = state.processed_files()
     plan = f"plans/batch-{batch_id}"
     if path_exists(state.spark, state.path(plan, "ready", "_SUCCESS")):
         return plan
-    new = {}
-    for t in TABLES:
-        rows = batch[t]
-        if done is not None:
-            rows = rows.join(done.select("src_file").distinct(), "src_file", "left_anti")
-        new[t] = rows.checkpoint()
-        for name, df in zip(("merged", "won", "lost"), _plan_merge(state, t, new[t])):
-            df.write.mode("overwrite").parquet(state.path(plan, t, name))
+    new = dict(zip(TABLES, run_together(*[partial(_plan_merge, state, plan, t, batch[t]) for t in TABLES])))
     quality.raw_counts(new).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(state.path(plan, "raw_counts"))
     files = reduce(DataFrame.unionByName, [new[t].select("src_file") for t in TABLES]).distinct()
     files.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(state.path(plan, "files"))
@@ -144,13 +145,10 @@ def _batch_plan(state: StarState, batch: dict[str, DataFrame], batch_id: int) ->
     return plan
 
 
-def _affected_patients(state: StarState, changed: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    visits = state.clean("appointments").drop("_bucket")
-    pats = [changed["patients"][0].select("patient_id"), changed["patients"][1].select("patient_id")]
-    pats += [changed["appointments"][0].select("patient_id"), changed["appointments"][1].select("patient_id")]
-    visit_ids = changed["treatments"][0].select("appointment_id").unionByName(changed["treatments"][1].select("appointment_id"))
-    pats.append(visits.join(visit_ids, "appointment_id", "left_semi").select("patient_id"))
-    return reduce(DataFrame.unionByName, pats).where(F.col("patient_id").isNotNull()).distinct()
+def _affected_patients(state: StarState, changed: dict[str, DataFrame]) -> DataFrame:
+    visits = state.clean("appointments").join(changed["treatments"], "appointment_id", "left_semi").select("patient_id")
+    found = changed["patients"].unionByName(changed["appointments"]).unionByName(visits)
+    return found.where(F.col("patient_id").isNotNull()).distinct()
 
 
 def _rebuild_buckets(state: StarState, buckets: DataFrame, load_time: dt.datetime, threshold_rows: int = 3):
@@ -164,7 +162,7 @@ def _rebuild_buckets(state: StarState, buckets: DataFrame, load_time: dt.datetim
     visits_b = visits.withColumn("_bucket", _bucket("patient_id", b)).join(in_scope, "_bucket", "left_semi").drop("_bucket")
     kept_visits = visits_b.join(patients_b.select("patient_id"), "patient_id", "left_semi")
     kept_treatments = treatments.join(kept_visits.select("appointment_id"), "appointment_id", "left_semi")
-    dim_appointment = build_dim_appointment(kept_visits, kept_treatments).checkpoint()
+    dim_appointment = materialize(build_dim_appointment(kept_visits, kept_treatments), "visits")
     dim_patient = build_dim_patient(patients_b.drop(*SOURCE_ORDER, "ingested_at"), dim_appointment, threshold_rows)
     fact = (
         kept_treatments.join(kept_visits.select("appointment_id", "patient_id"), "appointment_id")
@@ -175,7 +173,7 @@ def _rebuild_buckets(state: StarState, buckets: DataFrame, load_time: dt.datetim
     return (
         dim_patient.withColumn("_bucket", _bucket("patient_id", b)),
         dim_appointment.withColumn("_bucket", _bucket("patient_id", b)),
-        fact.checkpoint(),
+        materialize(fact, "facts"),
     )
 
 
@@ -201,8 +199,8 @@ def refresh_star(
     # Raw counts of this batch feed the cumulative audit counters.
     _overwrite_partitions(state.read(plan, "raw_counts"), state.path("raw_counts"), "batch_id")
     for t in TABLES:
-        _overwrite_partitions(state.read(plan, t, "merged"), state.path("clean", t), "_bucket")
-    changed = {t: (state.read(plan, t, "won"), state.read(plan, t, "lost")) for t in TABLES}
+        _overwrite_partitions(state.read(plan, t, "merged").drop("_is_new"), state.path("clean", t), "_bucket")
+    changed = {t: state.read(plan, t, "changed") for t in TABLES}
 
     affected = _affected_patients(state, changed)
     touched = affected.select(_bucket("patient_id", buckets).alias("_bucket")).distinct().checkpoint()
@@ -225,7 +223,7 @@ def refresh_star(
     flag = (F.col("cost") >= F.lit(threshold)).alias("is_high_cost_outlier")
     rewrite = fact_b.select(*[c for c in FACT_COLUMNS if c != "is_high_cost_outlier"], "_bucket")
     if moved and untouched is not None:
-        rewrite = rewrite.unionByName(untouched.select(*rewrite.columns)).checkpoint()
+        rewrite = materialize(rewrite.unionByName(untouched.select(*rewrite.columns)), "facts")
     fact_out = rewrite.select(*[flag if c == "is_high_cost_outlier" else F.col(c) for c in FACT_COLUMNS], "_bucket")
     _overwrite_partitions(fact_out, f"{star_uri}/fact_treatment", "_bucket")
     _write_empty_buckets(state, touched, fact_out, "fact_treatment", FACT_COLUMNS)
@@ -253,7 +251,9 @@ def _write_empty_buckets(state: StarState, touched: DataFrame, written: DataFram
     if stored is None:
         return
     present = written.select("_bucket").distinct()
-    empty = touched.join(present, "_bucket", "left_anti").collect()
+    # Only buckets that still have stored rows need it; each takes a job of its own.
+    stale = stored.select("_bucket").distinct()
+    empty = touched.join(present, "_bucket", "left_anti").join(stale, "_bucket", "left_semi").collect()
     if not empty:
         return
     schema = stored.select(*columns, "_bucket").schema
