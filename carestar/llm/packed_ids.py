@@ -119,9 +119,6 @@ class PieceEncoder:
         return b"".join(out)
 
 
-_encoders: dict[str, PieceEncoder] = {}
-
-
 def write_packed_ids(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str) -> DataFrame:
     """Encode ``docs`` (``doc_id, text``) into files under ``folder``, in ascending order of ``doc_id``.
 
@@ -132,7 +129,8 @@ def write_packed_ids(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = _encoders.get(tokenizer_path) or _encoders.setdefault(tokenizer_path, PieceEncoder(tokenizer_path))
+        # Its pieces go when the task ends: workers live on, and later steps need the memory.
+        encode = PieceEncoder(tokenizer_path)
         end, part = end_id.to_bytes(4, "little"), TaskContext.get().partitionId()
         names, codes, turn, held = [], [], 0, 0
 

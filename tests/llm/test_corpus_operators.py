@@ -6,6 +6,7 @@ All texts, addresses and personal data here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 import random
@@ -154,6 +155,19 @@ def test_token_counts_and_ids_equal_the_library(docs, rows, tokenizer_path, spar
     assert [tuple(r) for r in got] == want
 
 
+def test_workers_forget_pieces_when_a_task_ends(spark, tokenizer_path):
+    docs = spark.createDataFrame([(i, f"made up text {i}") for i in range(200)], "doc_id long, text string")
+    packed_ids.write_packed_ids(docs, tokenizer_path, 2, work_location(spark, "ids"))
+
+    def kept(batches):
+        for _ in batches:
+            pass
+        found = [x for x in gc.get_objects() if type(x).__name__ == "PieceEncoder"]
+        yield pa.record_batch([pa.array([sum(len(x._known) for x in found)], pa.int64())], ["n"])
+
+    assert spark.range(16).repartition(16).mapInArrow(kept, "n long").agg(F.sum("n")).first()[0] == 0
+
+
 def test_chunks_of_any_size_give_the_same_count(tokenizer_path):
     library, counter, rng = Tokenizer.from_file(tokenizer_path), token_counts.TokenCounter(tokenizer_path), random.Random(2)
     parts = [" ", "  ", "\n", " \n", "\t", "　", "the", "'s", "'re", "'", "2024", "é", "日本", "<|endoftext|>", "!!", "🙂", "a" * 30]
