@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from ..session import materialize, work_location
 from ..sources.raw import read_table
 from .files import read_file, write_new_file
 from .pieces import pieces, special_pattern, special_tokens
+from .text import few_rows
 
 MAGIC = 0x3153444944454B50
 BLOCK_IDS = 1 << 16
@@ -37,6 +39,10 @@ FILE_IDS = 1 << 24
 NULL_ID = -(1 << 63)
 #: Pieces whose ids a task remembers before it starts afresh.
 KEPT_PIECES = 1_000_000
+#: Pieces that the library gets as one text.
+JOINED_PIECES = 128
+#: How byte-level tokenizers write a space.
+SPACE_SIGN = "\u0120"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -87,36 +93,64 @@ class PackedFile:
         return np.concatenate(found)[start - first * self.block : end - first * self.block]
 
 
+@cache
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 class PieceEncoder:
     """Encodes texts with a tokenizer of the library, which sees every distinct piece once."""
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = _tokenizer(path)
         self._specials = special_tokens(path)
         self._special = special_pattern(self._specials)
         self._known: dict[str, bytes] = {}
-        self.bits = max(1, (self._tokenizer.get_vocab_size() - 1).bit_length())
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, text: str | None) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        out = []
-        for i, part in enumerate(self._special.split(text) if self._special else [text]):
-            if i % 2:
-                out.append(self._specials[part].to_bytes(4, "little"))
-            elif part:
-                first, *rest = pieces(part)
-                new = list(set(rest).difference(self._known))
-                codes = self._encode([first, *[" " + p for p in new]])
-                self._known.update(zip(new, codes[1:]))
-                out += [codes[0], *map(self._known.__getitem__, rest)]
-                if len(self._known) > KEPT_PIECES:
-                    self._known.clear()
-        return b"".join(out)
+        n_ids = self._tokenizer.get_vocab_size()
+        self._opens = np.array([(self._tokenizer.id_to_token(i) or "").startswith(SPACE_SIGN) for i in range(n_ids)])
+        self.bits = max(1, (n_ids - 1).bit_length())
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of pieces, which are given without their leading space."""
+        # Pieces with no other space go to the library many at a time; each then starts at a token with a space.
+        alone, plain = [], []
+        for piece in new:
+            (plain if piece and " " not in piece and piece == piece.strip() else alone).append(piece)
+        groups = [plain[i : i + JOINED_PIECES] for i in range(0, len(plain), JOINED_PIECES)]
+        for group, ids in zip(groups, self._encode([" " + " ".join(g) for g in groups])):
+            starts = (4 * np.flatnonzero(self._opens[ids])).tolist()
+            if len(starts) == len(group):
+                data = ids.tobytes()
+                self._known.update(zip(group, [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]))
+            else:  # a special token that holds a space came about
+                alone += group
+        self._known.update(zip(alone, [ids.tobytes() for ids in self._encode([" " + p for p in alone])]))
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        # Per text, its special tokens and the other parts, cut into pieces.
+        cut = [
+            [part if i % 2 else pieces(part) for i, part in enumerate(self._special.split(text or "") if self._special else [text or ""]) if part]
+            for text in texts
+        ]
+        parts = [part for text in cut for part in text if isinstance(part, list)]
+        firsts = iter(self._encode([part[0] for part in parts]))
+        if len(self._known) > KEPT_PIECES:
+            self._known.clear()
+        self._learn(list(set().union(*(part[1:] for part in parts)).difference(self._known)))
+        found = []
+        for text in cut:
+            codes = []
+            for part in text:
+                if isinstance(part, list):
+                    codes += [next(firsts).tobytes(), *map(self._known.__getitem__, part[1:])]
+                else:
+                    codes.append(self._specials[part].to_bytes(4, "little"))
+            found.append(b"".join(codes))
+        return found
 
 
 def write_packed_ids(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str) -> DataFrame:
@@ -140,10 +174,10 @@ def write_packed_ids(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
             file = write_new_file(folder, ".ids", encode_file(np.array(names, np.int64), ends, ids, encode.bits))
             return pa.record_batch([[file], [part], [turn], [len(ids)]], ["file", "part", "turn", "n_ids"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for batch in few_rows(batches):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
                 names.append(NULL_ID if doc_id is None else doc_id)
-                codes.append(encode(text.as_py()) + end)
+                codes.append(ids + end)
                 held += len(codes[-1]) // 4
                 if held >= FILE_IDS:
                     yield close()

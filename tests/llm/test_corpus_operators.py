@@ -155,6 +155,16 @@ def test_token_counts_and_ids_equal_the_library(docs, rows, tokenizer_path, spar
     assert [tuple(r) for r in got] == want
 
 
+def test_new_pieces_go_to_the_library_together(tokenizer_path):
+    encode, library = packed_ids.PieceEncoder(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+    sent, one_by_one = [], encode._encode
+    encode._encode = lambda texts: sent.extend(texts) or one_by_one(texts)
+    texts = [" ".join(f"a{k}b{i},\nc  d" for i in range(300)) for k in range(10)] + [None, "", "<|endoftext|> 's \n x"]
+    want = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encode(texts) == want
+    assert len(sent) < 100
+
+
 def test_workers_forget_pieces_when_a_task_ends(spark, tokenizer_path):
     docs = spark.createDataFrame([(i, f"made up text {i}") for i in range(200)], "doc_id long, text string")
     packed_ids.write_packed_ids(docs, tokenizer_path, 2, work_location(spark, "ids"))
