@@ -77,37 +77,56 @@ def windows(ids: np.ndarray) -> Iterator[tuple[slice, slice]]:
 def _choose(logits: np.ndarray, chosen: np.ndarray, with_slope: bool) -> tuple[np.ndarray, np.ndarray | None]:
     """Log-probability of the ``chosen`` column of each row under a softmax, and its slope by ``logits``.
 
-    Logits stay near the logarithms of word shares, so no exponential overflows.
+    Logits stay near the logarithms of word shares, so no exponential overflows. ``logits`` is overwritten.
     """
     rows = np.arange(len(chosen))
-    parts = np.exp(logits)
+    found = logits[rows, chosen]
+    parts = np.exp(logits, out=logits)
     total = parts @ np.ones(parts.shape[1], parts.dtype)
-    found = logits[rows, chosen] - np.log(total)
+    found -= np.log(total)
     if not with_slope:
         return found, None
-    slope = parts / -total[:, None]
-    slope[rows, chosen] += 1
-    return found, slope
+    parts *= (-1 / total)[:, None]
+    parts[rows, chosen] += 1
+    return found, parts
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def _turned(values: np.ndarray) -> np.ndarray:
+    """A copy with the last two axes swapped: units by lanes in the recurrence, lanes by units elsewhere."""
+    return np.ascontiguousarray(values.transpose(0, 2, 1))
 
 
 def read_window(w: Weights, ids: np.ndarray, starts: np.ndarray, state: np.ndarray):
     """Run the gates over one window; returns the states before each step, what training needs, and the last state."""
-    before = np.empty((*ids.shape, UNITS), np.float32)
-    kept, state = [], state.copy()
-    given = w["inputs"][ids] + w["gates"]
-    for t in range(len(ids)):
-        state[starts[t]] = 0
-        before[t] = state
-        carried = state @ w["carry"]
-        update, reset = np.split(_sigmoid(given[t, :, : 2 * UNITS] + carried[:, : 2 * UNITS]), 2, axis=1)
-        fresh = np.tanh(given[t, :, 2 * UNITS :] + reset * carried[:, 2 * UNITS :])
-        kept.append((update, reset, fresh, carried[:, 2 * UNITS :]))
-        state = fresh + update * (state - fresh)
-    return before, kept, state
+    kind, steps, width = w["carry"].dtype, *ids.shape
+    states = np.empty((steps + 1, UNITS, width), kind)
+    states[0] = state.T
+    # A sigmoid is a hyperbolic tangent of half its argument, so both gates are halved beforehand.
+    half = np.repeat(np.array([0.5, 0.5, 1], kind), UNITS)
+    given, carry = _turned((w["inputs"][ids] + w["gates"]) * half), np.ascontiguousarray((w["carry"] * half).T)
+    gates, carried, fresh = np.empty((steps, 2 * UNITS, width), kind), np.empty(given.shape, kind), np.empty((steps, UNITS, width), kind)
+    begins = starts.any(axis=1).tolist()
+    for t in range(steps):
+        now, gate, own, new, after = states[t], gates[t], carried[t], fresh[t], states[t + 1]
+        if begins[t]:
+            now[:, starts[t]] = 0
+        np.matmul(carry, now, out=own)
+        np.add(given[t, : 2 * UNITS], own[: 2 * UNITS], out=gate)
+        np.tanh(gate, out=gate)
+        gate *= 0.5
+        gate += 0.5
+        np.multiply(gate[UNITS:], own[2 * UNITS :], out=new)
+        new += given[t, 2 * UNITS :]
+        np.tanh(new, out=new)
+        np.subtract(now, new, out=after)
+        after *= gate[:UNITS]
+        after += new
+    return _turned(states[:-1]), (states[:-1], gates[:, :UNITS], gates[:, UNITS:], fresh, carried[:, 2 * UNITS :]), states[-1].T
+
+
+def _with_start(weights: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Output weights with their start values as one more row, for states with a last unit of 1."""
+    return np.concatenate([weights, start[..., None, :]], axis=-2)
 
 
 def predict(w: Weights, states: np.ndarray, ids: np.ndarray, gradient: Weights | None = None):
@@ -115,49 +134,67 @@ def predict(w: Weights, states: np.ndarray, ids: np.ndarray, gradient: Weights |
 
     ``gradient`` receives the slopes of the summed log-probability by the output weights.
     """
-    of_class, member = np.divmod(ids, MEMBERS)
     learns = gradient is not None
-    found, slope = _choose(states @ w["classes"] + w["class_start"], of_class, learns)
-    if learns:
-        gradient["classes"], gradient["class_start"] = states.T @ slope, slope.sum(0)
-        gradient["members"], gradient["member_start"] = np.zeros_like(w["members"]), np.zeros_like(w["member_start"])
-        by_state = slope @ w["classes"].T
-    order = np.argsort(of_class.astype(np.int8), kind="stable")
-    edges = np.searchsorted(of_class[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(edges)):
-        here = order[edges[c] : edges[c + 1]]
-        now = states[here]
-        logs, slope = _choose(now @ w["members"][c] + w["member_start"][c], member[here], learns)
-        found[here] += logs
-        if learns:
-            gradient["members"][c], gradient["member_start"][c] = now.T @ slope, slope.sum(0)
-            by_state[here] += slope @ w["members"][c].T
-    return (found, by_state) if learns else found
+    # Words of one class follow each other, so only the products with its members are made class by class.
+    order = np.argsort((ids // MEMBERS).astype(np.int8), kind="stable")
+    of_class, member = np.divmod(ids[order], MEMBERS)
+    edges = np.searchsorted(of_class, np.arange(CLASSES + 1)).tolist()
+    spans = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+    classes, members = _with_start(w["classes"], w["class_start"]), _with_start(w["members"], w["member_start"])
+    given = np.ones((len(ids), UNITS + 1), classes.dtype)
+    given[:, :UNITS] = states[order]
+    class_logs, class_slope = _choose(given @ classes, of_class, learns)
+    logits = np.empty((len(ids), MEMBERS), classes.dtype)
+    for c, here in spans:
+        np.matmul(given[here], members[c], out=logits[here])
+    member_logs, member_slope = _choose(logits, member, learns)
+    found = np.empty_like(member_logs)
+    found[order] = class_logs + member_logs
+    if not learns:
+        return found
+    by_classes, by_members, by_given = given.T @ class_slope, np.zeros_like(members), np.empty_like(given[:, :UNITS])
+    for c, here in spans:
+        np.matmul(given[here].T, member_slope[here], out=by_members[c])
+        np.matmul(member_slope[here], w["members"][c].T, out=by_given[here])
+    by_given += class_slope @ w["classes"].T
+    gradient["classes"], gradient["class_start"] = by_classes[:-1], by_classes[-1]
+    gradient["members"], gradient["member_start"] = by_members[:, :-1], by_members[:, -1]
+    by_state = np.empty_like(by_given)
+    by_state[order] = by_given
+    return found, by_state
 
 
 def slopes(w: Weights, ids: np.ndarray, starts: np.ndarray, state: np.ndarray) -> tuple[float, Weights, np.ndarray]:
     """Summed log-probability of a window, its slopes by all weights, and the last state."""
-    before, kept, last = read_window(w, ids, starts, state)
+    before, (states, update, reset, fresh, carried), last = read_window(w, ids, starts, state)
     real = ids >= 0
     gradient: Weights = {}
     logs, by_state = predict(w, before[real], ids[real], gradient)
     outside = np.zeros_like(before)
     outside[real] = by_state
-    given = np.zeros((*ids.shape, 3 * UNITS), np.float32)
-    gradient["carry"] = np.zeros_like(w["carry"])
-    behind = np.zeros_like(last)
+    outside = _turned(outside)
+    # All factors that do not depend on later steps are worked out at once.
+    to_fresh = (1 - update) * (1 - fresh * fresh)
+    to_update = (states - fresh) * update * (1 - update)
+    to_reset = carried * reset * (1 - reset)
+    by_fresh, by_carried = np.empty_like(fresh), np.empty((len(ids), 3 * UNITS, ids.shape[1]), fresh.dtype)
+    begins, behind = starts.any(axis=1).tolist(), np.zeros_like(fresh[0])
     for t in range(len(ids) - 1, -1, -1):
-        update, reset, fresh, carried = kept[t]
-        by_fresh = behind * (1 - update) * (1 - fresh * fresh)
-        by_update = behind * (before[t] - fresh) * update * (1 - update)
-        by_reset = by_fresh * carried * reset * (1 - reset)
-        given[t] = np.concatenate([by_update, by_reset, by_fresh], axis=1)
-        by_carried = np.concatenate([by_update, by_reset, by_fresh * reset], axis=1)
-        gradient["carry"] += before[t].T @ by_carried
-        behind = behind * update + by_carried @ w["carry"].T + outside[t]
-        behind[starts[t]] = 0
-    gradient["gates"] = given.sum((0, 1))
-    gradient["inputs"] = given
+        new, own = by_fresh[t], by_carried[t]
+        np.multiply(behind, to_fresh[t], out=new)
+        np.multiply(behind, to_update[t], out=own[:UNITS])
+        np.multiply(new, to_reset[t], out=own[UNITS : 2 * UNITS])
+        np.multiply(new, reset[t], out=own[2 * UNITS :])
+        behind *= update[t]
+        behind += w["carry"] @ own
+        behind += outside[t]
+        if begins[t]:
+            behind[:, starts[t]] = 0
+    by_given = _turned(by_carried)
+    gradient["carry"] = before.reshape(-1, UNITS).T @ by_given.reshape(-1, 3 * UNITS)
+    by_given[..., 2 * UNITS :] = by_fresh.transpose(0, 2, 1)
+    gradient["gates"] = by_given.sum((0, 1))
+    gradient["inputs"] = by_given
     return float(logs.sum()), gradient, last
 
 
@@ -183,9 +220,9 @@ class Trainer:
             n = int((window >= 0).sum())
             _, gradient, state = slopes(self.weights, window, starts[at], state[at[1]])
             by_word = gradient.pop("inputs")
-            words, place = np.unique(window, return_inverse=True)
-            total = np.zeros((len(words), 3 * UNITS), np.float32)
-            np.add.at(total, place.ravel(), by_word.reshape(-1, 3 * UNITS))
+            order = np.argsort(window.ravel().astype(np.int16), kind="stable")
+            words, first = np.unique(window.ravel()[order], return_index=True)
+            total = np.add.reduceat(by_word.reshape(-1, 3 * UNITS)[order], first)
             self._step("inputs", total[words >= 0] / n, words[words >= 0])
             for name, slope in gradient.items():
                 self._step(name, slope / n)

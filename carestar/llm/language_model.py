@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -97,9 +98,8 @@ class Vocabulary:
         """Numbers of a text's words, -1 for those that are not listed, and how often these occur."""
         found, unlisted = [], Counter()
         for words in words_of(text):
-            numbers = [self.number.get(word, -1) for word in words]
-            found.append(np.array(numbers, np.int32))
-            unlisted.update(word for word, number in zip(words, numbers) if number < 0)
+            found.append(np.fromiter(map(self.number.get, words, repeat(-1)), np.int32, len(words)))
+            unlisted.update(map(words.__getitem__, np.flatnonzero(found[-1] < 0).tolist()))
         return np.concatenate(found), unlisted
 
     @staticmethod
@@ -110,11 +110,16 @@ class Vocabulary:
 def _trained(docs: DataFrame, vocabulary: Vocabulary, weights: Weights) -> Weights:
     """Train on all texts of ``docs``, each task from ``weights`` on, and average by words read."""
 
+    known = {word: i + 1 for word, i in vocabulary.number.items() if i < _KNOWN}
+
+    def ids(text: str | None) -> np.ndarray:
+        return np.concatenate([np.fromiter(map(known.get, words, repeat(0)), np.int32, len(words)) for words in words_of(text)])
+
     def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, texts = Trainer(weights), []
         for batch in few_rows(batches):
-            texts += [vocabulary.network_ids(vocabulary.encode(t)[0]) for t in batch.column(0).to_pylist()]
-            if sum(map(len, texts)) > GATHERED // 8:
+            texts += map(ids, batch.column(0).to_pylist())
+            if sum(map(len, texts)) > GATHERED // 2:
                 trainer.read(texts)
                 texts = []
         if texts:

@@ -5,8 +5,10 @@ All texts and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import cProfile
 import hashlib
 import math
+import pstats
 import random
 from collections import Counter
 
@@ -43,6 +45,16 @@ def test_slopes_equal_differences():
         assert (sides[0] - sides[1]) / 0.02 == pytest.approx(slope[name][at], rel=1e-2)
 
 
+def test_few_calls_work_out_a_window():
+    # Most of the time of training is spent on calls, so their number may not grow with steps times classes.
+    draw = np.random.default_rng(4)
+    w = gated_network.start_weights(draw.integers(1, 50, 4000))
+    ids, starts, _ = gated_network.lanes([draw.integers(0, 4000, gated_network.WINDOW) for _ in range(64)], 64)
+    profile = cProfile.Profile()
+    profile.runcall(gated_network.slopes, w, ids, starts, np.zeros((64, gated_network.UNITS), np.float32))
+    assert pstats.Stats(profile).total_calls < 300
+
+
 def test_state_is_carried_through_whole_texts_and_not_between_them():
     draw = np.random.default_rng(2)
     w = gated_network.start_weights(draw.integers(1, 50, 900))
